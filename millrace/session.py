@@ -13,17 +13,24 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings applied by ``configure``; a cluster's own values win where they are already set.
+# Runtime SQL settings applied by ``configure``.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.shuffle.compress": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Settings fixed when the application starts; pass them to the session builder or to
+# spark-submit. Shuffle data is compressed, as the log search requires.
+STARTUP_CONF = {
+    "spark.shuffle.compress": "true",
+    "spark.io.compression.codec": "lz4",
+    "spark.ui.enabled": "false",
+}
+
 
 def configure(spark: SparkSession, overrides: dict[str, str] | None = None) -> SparkSession:
     """Apply ``RECOMMENDED_CONF`` (and ``overrides``) to a running session."""
@@ -37,7 +44,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Raises when it is unset: lineage is cut only in a folder every executor can reach.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
@@ -45,7 +52,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
             )
         # In local mode this machine is the whole cluster, so a local folder is shared.
         path = tempfile.mkdtemp(prefix="millrace-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

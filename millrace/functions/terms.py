@@ -53,3 +53,13 @@ def kept_terms(text: Column, stopwords: list[str] | tuple[str, ...] = STOPWORDS)
         F.transform(runs, ascii_lower),
         lambda t: t.rlike(KEPT_TERM) & ~F.array_contains(stop, t),
     )
+
+
+def explode_once(arr: Column) -> Column:
+    """``explode_outer`` of an array; drop the null row it gives for empty arrays.
+
+    Plain ``explode`` makes Spark infer a ``size(array) > 0`` filter and push it below
+    the projection that builds the array, which evaluates an expensive array (a regex
+    split of a whole document) twice. Callers filter ``isNotNull`` on the result.
+    """
+    return F.explode_outer(arr)

@@ -11,21 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from millrace.functions.splitting import with_split
-from millrace.functions.terms import STOPWORDS, kept_terms, space_tokens, text_lines
-from millrace.sources.landed import bounded_broadcast
+from millrace.functions.terms import STOPWORDS, explode_once, kept_terms, space_tokens, text_lines
 from millrace.sources.records import tag_pairs, with_log_tokens
 
-# Largest term -> document-frequency table broadcast to the scoring join.
-MAX_BROADCAST_TERMS = 5_000_000
-
-
 def word_count(texts: DataFrame, text_col: str = "line") -> DataFrame:
     """Count tokens between spaces and line ends, keeping case and punctuation.
 
     Returns ``word string, count bigint``.
     """
     return (
-        texts.select(F.explode(space_tokens(F.col(text_col))).alias("word"))
+        texts.select(explode_once(space_tokens(F.col(text_col))).alias("word"))
+        .where(F.col("word").isNotNull())
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -33,7 +29,9 @@ def word_count(texts: DataFrame, text_col: str = "line") -> DataFrame:
 
 def split_into_lines(texts: DataFrame, text_col: str, line_col: str = "line") -> DataFrame:
     """One row per line of each text (CR LF, CR or LF end a line)."""
-    return texts.select(F.explode(text_lines(F.col(text_col))).alias(line_col))
+    return texts.select(explode_once(text_lines(F.col(text_col))).alias(line_col)).where(
+        F.col(line_col).isNotNull()
+    )
 
 
 def grep_count(lines: DataFrame, needle: str, line_col: str = "line") -> DataFrame:
@@ -46,7 +44,8 @@ def grep_count(lines: DataFrame, needle: str, line_col: str = "line") -> DataFra
     hit = lines.where(F.col(line_col).contains(needle))
     return (
         with_split(hit, "_tokens", line_col, " ", "escaped")
-        .select(F.explode(F.filter("_tokens", lambda t: t.contains(needle))).alias("word"))
+        .select(explode_once(F.filter("_tokens", lambda t: t.contains(needle))).alias("word"))
+        .where(F.col("word").isNotNull())
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -71,8 +70,8 @@ def log_matches(lines: DataFrame, needle: str) -> DataFrame:
         F.coalesce(F.get(t, 0), F.lit("")).alias("day"),
         F.coalesce(F.get(t, 2), F.lit("")).alias("host"),
         *keys,
-        F.explode(F.filter(t, lambda x: x.contains(needle))).alias("_token"),
-    ).drop("_token")
+        explode_once(F.filter(t, lambda x: x.contains(needle))).alias("_token"),
+    ).where(F.col("_token").isNotNull()).drop("_token")
 
 
 def search_logs(lines: DataFrame, needle: str = "error") -> DataFrame:
@@ -163,7 +162,8 @@ def term_frequencies(docs: DataFrame, **kw) -> DataFrame:
     """
     return (
         document_terms(docs, **kw)
-        .select("doc", "doc_total", F.explode("terms").alias("term"))
+        .select("doc", "doc_total", explode_once("terms").alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("term", "doc", "doc_total")
         .agg(F.count(F.lit(1)).alias("n"))
         .select("term", "doc", "n", "doc_total")
@@ -174,7 +174,8 @@ def term_counts(docs: DataFrame, **kw) -> DataFrame:
     """Stage one: occurrences of each kept term in each document: ``term, doc, n``."""
     return (
         document_terms(docs, **kw)
-        .select("doc", F.explode("terms").alias("term"))
+        .select("doc", explode_once("terms").alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("term", "doc")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -190,11 +191,13 @@ def document_frequencies(counts: DataFrame, total_docs: int) -> DataFrame:
 def score_tf_idf(freqs: DataFrame, total_docs: int) -> DataFrame:
     """Stage three: ``(n / doc_total) * log10(N / df)`` for every (term, doc).
 
-    The per-term frequencies join back by term. The term table is broadcast when a count
-    proves it small; otherwise the join shuffles and adaptive execution splits the
-    partitions of very common terms.
+    The per-term frequencies join back by term. Counting the term table up front would
+    run the whole extraction twice, so the broadcast decision is left to adaptive
+    execution: once both aggregations have run, it broadcasts the term table if its
+    measured size is under the broadcast threshold, and otherwise keeps the shuffled
+    join and splits the partitions of very common terms.
     """
-    df = bounded_broadcast(document_frequencies(freqs, total_docs), MAX_BROADCAST_TERMS)
+    df = document_frequencies(freqs, total_docs)
     return freqs.join(df, "term").select(
         "term",
         "doc",
@@ -232,7 +235,8 @@ def corpus_inverted_index(docs: DataFrame, **kw) -> DataFrame:
     """
     pairs = (
         document_terms(docs, **kw)
-        .select("doc", F.explode(F.array_distinct("terms")).alias("term"))
+        .select("doc", explode_once(F.array_distinct("terms")).alias("term"))
+        .where(F.col("term").isNotNull())
     )
     return pairs.groupBy("term").agg(
         F.sort_array(F.collect_list("doc")).alias("docs"), F.count(F.lit(1)).alias("df")

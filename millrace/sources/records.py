@@ -173,8 +173,8 @@ def tag_pairs(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     return with_split(lines, "_f", "line", ",", "plain").select(
         field(f, 0).alias("item_id"),
-        F.explode(F.slice(f, 2, F.greatest(F.size(f) - 1, F.lit(0)))).alias("term"),
-    ).select("term", "item_id")
+        F.explode_outer(F.slice(f, 2, F.greatest(F.size(f) - 1, F.lit(0)))).alias("term"),
+    ).where(F.col("term").isNotNull()).select("term", "item_id")
 
 
 def with_log_tokens(lines: DataFrame, out: str = "tokens") -> DataFrame:

@@ -211,3 +211,44 @@ def replace_keys(
         return kept.unionByName(fresh).withColumn("bucket", table.bucket_of()), touched
 
     return update
+
+
+def keyed_recompute(
+    parse: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    compute: Callable[[DataFrame], DataFrame],
+    rows_table: BucketedTable,
+):
+    """Updates for a parsed-rows state and a result recomputed per touched key.
+
+    ``parse(lines)`` gives rows carrying ``keys``, ``file_name`` and ``offset``; they are
+    kept in ``rows_table``, bucketed by ``keys`` like the result, so a batch reads only
+    the buckets of the keys on its added or withdrawn lines. ``compute(rows)`` gives the
+    result rows of the keys present in ``rows``. Returns (rows update, result update).
+    """
+
+    def new_rows(spark: SparkSession, delta: Delta):
+        added = parse(delta.added)
+        removed = parse(delta.removed)
+        affected = added.select(*keys).unionByName(removed.select(*keys)).distinct()
+        touched = _bucket_ids(affected, rows_table)
+        old = rows_table.read_buckets(
+            spark, spark.createDataFrame([(b,) for b in touched], "bucket int")
+        ).drop("bucket")
+        rows = old.join(delta.replaced_files, "file_name", "left_anti").unionByName(added)
+        return rows, affected, touched
+
+    def update_rows(spark: SparkSession, delta: Delta, table: BucketedTable):
+        rows, _, touched = new_rows(spark, delta)
+        return rows.withColumn("bucket", table.bucket_of()), touched
+
+    def update_result(spark: SparkSession, delta: Delta, table: BucketedTable):
+        rows, affected, touched = new_rows(spark, delta)
+        old = table.read_buckets(
+            spark, spark.createDataFrame([(b,) for b in touched], "bucket int")
+        ).drop("bucket")
+        kept = old.join(affected, keys, "left_anti")
+        fresh = compute(rows).join(affected, keys, "left_semi")
+        return kept.unionByName(fresh).withColumn("bucket", table.bucket_of()), touched
+
+    return update_rows, update_result

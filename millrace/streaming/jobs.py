@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from millrace.operators import series, text
 from millrace.plans.queries import keyed_bars
-from millrace.sources.records import (
-    classify_county_lines,
-    classify_price_lines,
-    dividends,
-    price_bars,
-    tag_pairs,
+from millrace.sources.records import classify_county_lines, classify_price_lines, dividends, price_bars
+from millrace.streaming.engine import (
+    LINE_SCHEMA,
+    Delta,
+    LineStreamJob,
+    Output,
+    additive,
+    keyed_recompute,
+    replace_keys,
 )
-from millrace.streaming.engine import LINE_SCHEMA, Delta, LineStreamJob, Output, additive, replace_keys
 from millrace.streaming.store import BucketedTable
 
 
@@ -38,15 +40,17 @@ def _additive_job(spark, work_dir, name, keys, values, contrib) -> LineStreamJob
     return LineStreamJob(work_dir, {name: Output(table, additive(contrib, values))})
 
 
-def _recompute_job(spark, work_dir, name, keys, keys_of, compute, sort_by=None) -> LineStreamJob:
-    """Recompute the result rows of every key whose lines were added or removed."""
+def _recompute_job(spark, work_dir, name, keys, parse, compute, sort_by=None, extra=None) -> LineStreamJob:
+    """Recompute the result rows of every key whose lines were added or withdrawn.
 
-    def affected(delta: Delta) -> DataFrame:
-        return keys_of(delta.added).unionByName(keys_of(delta.removed))
-
-    table = _table(spark, work_dir, name, keys, compute, sort_by)
-    update = replace_keys(affected, lambda delta, _keys: compute(delta.state_view))
-    return LineStreamJob(work_dir, {name: Output(table, update)})
+    Parsed rows are kept in a ``<name>_rows`` table bucketed like the result, so each
+    batch reads only the buckets of the keys it touches.
+    """
+    rows_table = _table(spark, work_dir, f"{name}_rows", keys, parse)
+    table = _table(spark, work_dir, name, keys, lambda l: compute(parse(l)), sort_by)
+    update_rows, update_result = keyed_recompute(parse, keys, compute, rows_table)
+    outputs = {f"{name}_rows": Output(rows_table, update_rows), name: Output(table, update_result)}
+    return LineStreamJob(work_dir, {**outputs, **(extra or {})})
 
 
 def _by_file(compute: Callable[[DataFrame], DataFrame], key: str = "file_name"):
@@ -170,15 +174,16 @@ def county_ingest_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
 # ---------------------------------------------------------------- recomputed keys
 
 
-def _symbols_of_bars(lines: DataFrame) -> DataFrame:
-    return price_bars(lines).select("symbol")
+def _bar_rows(lines: DataFrame) -> DataFrame:
+    """Valid bars with their line keys, the parsed state of the price streams."""
+    return price_bars(lines)
 
 
 def max_close_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
     """Highest close and first date per symbol, recomputed for symbols that changed."""
     return _recompute_job(
-        spark, work_dir, "max_close", ["symbol"], _symbols_of_bars,
-        lambda lines: series.max_close(series.closing_prices(price_bars(lines))),
+        spark, work_dir, "max_close", ["symbol"], _bar_rows,
+        lambda bars: series.max_close(series.closing_prices(bars)),
     )
 
 
@@ -189,8 +194,8 @@ def max_close_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
 def moving_average_job(spark: SparkSession, work_dir: str, size: int = 50) -> LineStreamJob:
     """Moving averages; a symbol touched by late or corrected bars has its windows replaced."""
     return _recompute_job(
-        spark, work_dir, "averages", ["symbol"], _symbols_of_bars,
-        lambda lines: series.moving_average(series.closing_prices(price_bars(lines)), size),
+        spark, work_dir, "averages", ["symbol"], _bar_rows,
+        lambda bars: series.moving_average(series.closing_prices(bars), size),
         sort_by=["symbol", "start_date"],
     )
 
@@ -201,21 +206,10 @@ def moving_average_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
 
 def price_upsert_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
     """Keyed price table merged per batch, plus the batch's quarantined lines."""
-
-    def keys_of(lines):
-        return price_bars(lines).select("symbol", "date")
-
-    def affected(delta: Delta):
-        return keys_of(delta.added).unionByName(keys_of(delta.removed))
-
-    keyed = _table(spark, work_dir, "keyed", ["symbol", "date"], lambda l: keyed_bars(price_bars(l)))
     quarantine = _table(spark, work_dir, "quarantine", ["file_name"], _rejects, sort_by=["file_name", "offset"])
-    return LineStreamJob(
-        work_dir,
-        {
-            "keyed": Output(keyed, replace_keys(affected, lambda d, _k: keyed_bars(price_bars(d.state_view)))),
-            "quarantine": Output(quarantine, _by_file(_rejects)),
-        },
+    return _recompute_job(
+        spark, work_dir, "keyed", ["symbol", "date"], _bar_rows, keyed_bars,
+        extra={"quarantine": Output(quarantine, _by_file(_rejects))},
     )
 
 
@@ -226,8 +220,8 @@ def price_upsert_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
 def dividend_growth_job(spark: SparkSession, work_dir: str, epsilon: float = 1e-6) -> LineStreamJob:
     """Dividend changes; a symbol with late or corrected rows is recomputed and replaced."""
     return _recompute_job(
-        spark, work_dir, "changes", ["symbol"], lambda l: dividends(l).select("symbol"),
-        lambda lines: series.dividend_changes(dividends(lines), epsilon),
+        spark, work_dir, "changes", ["symbol"], dividends,
+        lambda rows: series.dividend_changes(rows, epsilon),
         sort_by=["symbol", "date"],
     )
 
@@ -236,11 +230,28 @@ def dividend_growth_result(spark: SparkSession, job: LineStreamJob) -> DataFrame
     return job.table("changes").rows(spark).select("symbol", "date", "change", "direction")
 
 
+def _tag_rows(lines: DataFrame) -> DataFrame:
+    """(term, item_id) occurrences with the line they came from."""
+    f = F.col("_f")
+    from millrace.functions.splitting import with_split
+
+    return (
+        with_split(lines, "_f", "line", ",", "plain")
+        .select(
+            "file_name", "offset", F.get(f, 0).alias("item_id"),
+            F.explode_outer(F.slice(f, 2, F.greatest(F.size(f) - 1, F.lit(0)))).alias("term"),
+        )
+        .where(F.col("term").isNotNull())
+    )
+
+
+def _postings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("term").agg(F.array_join(F.sort_array(F.collect_list("item_id")), ",").alias("postings"))
+
+
 def inverted_index_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
     """Tag postings, recomputed for the terms on added or withdrawn lines."""
-    return _recompute_job(
-        spark, work_dir, "postings", ["term"], lambda l: tag_pairs(l).select("term"), text.inverted_index
-    )
+    return _recompute_job(spark, work_dir, "postings", ["term"], _tag_rows, _postings)
 
 
 def inverted_index_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:

@@ -47,7 +47,6 @@ class Delta:
     added: DataFrame
     removed: DataFrame
     replaced_files: DataFrame
-    state_view: DataFrame
 
 
 @dataclass
@@ -99,8 +98,7 @@ class LineStreamJob:
         removed = old.join(replaced, "file_name", "left_semi").drop("bucket")
         kept_old = old.join(replaced, "file_name", "left_anti")
         new_state = kept_old.unionByName(added.withColumn("bucket", state.bucket_of()))
-        view = state.rows(spark).join(replaced, "file_name", "left_anti").unionByName(added)
-        return Delta(added, removed, replaced, view), new_state, touched
+        return Delta(added, removed, replaced), new_state, touched
 
     def process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch exactly once (the ``foreachBatch`` function)."""

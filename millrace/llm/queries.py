@@ -6,15 +6,25 @@ returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.llm import exact_search, hnsw, html_text, mixing
+from millrace.llm import exact_search, hnsw, html_text, mixing, token_files
+from millrace.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def vocabulary(name: str) -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page: page_id, url, text, n_chars."""
     return html_text.extract_main_text(table(spark, folder, "pages"))
@@ -33,3 +43,10 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def vector_top_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 highest integer scores of every 50th vector against all others."""
     return exact_search.exact_top_k(table(spark, folder, "embeddings"), "id % 50 = 0", 5)
+
+
+def token_file_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of each document's ids, read back from token files."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_tokens(table(spark, folder, "documents"), path, vocabulary("word_bpe_49k.json"), end_id=1)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

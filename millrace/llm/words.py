@@ -34,6 +34,10 @@ class Words(NamedTuple):
     code: np.ndarray
     first: np.ndarray
 
+    @property
+    def texts(self) -> int:
+        return len(self.first) - 1
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a bijection)."""
@@ -76,24 +80,39 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> Word
     last = offsets[1:][offsets[1:] > offsets[:-1]] - 1
     stops[last] |= black[last]
     start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    return Words(data, start, end, range_codes(data, start, end, fold), np.searchsorted(start, offsets))
+
+
+def range_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool) -> np.ndarray:
+    """Codes of byte ranges; with ``fold``, A-Z count as a-z."""
     up, down = _power(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_FOLDED if fold else _LETTER)[data] * up[: len(data)], out=total[1:])
-    code = mix((total[end] - total[start]) * down[start])
-    return Words(data, start, end, code, np.searchsorted(start, offsets))
+    return mix((total[end] - total[start]) * down[start])
 
 
-def word_blocks(texts: pa.Array, fold: bool = True) -> Iterator[tuple[int, Words]]:
-    """Words of a column in blocks of about ``BLOCK_BYTES`` (one longer text makes a block of its
-    own), each with the index of its first text."""
+def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A column in blocks of about ``BLOCK_BYTES`` (one longer text makes a block of its own):
+    the index of the first text, the bytes and the offset of each text."""
     data, offsets = column_bytes(texts)
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
-        yield at, find_words(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], fold)
+        yield at, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
         at = to
 
 
+def word_blocks(texts: pa.Array, fold: bool = True) -> Iterator[tuple[int, Words]]:
+    """The words of each block of ``text_blocks``, with the index of its first text."""
+    for at, data, offsets in text_blocks(texts):
+        yield at, find_words(data, offsets, fold)
+
+
+def spans(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The indices ``first[i] .. first[i] + size[i]`` of all i, one after another."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes of every run of ``size`` words, and each text's first run.
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import exact_search, hnsw, html_text, mixing, token_files
+from millrace.llm import byte_bpe, exact_search, hnsw, html_text, mixing, token_files
 from millrace.session import scratch_path
 
 
@@ -50,3 +50,18 @@ def token_file_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_tokens(table(spark, folder, "documents"), path, vocabulary("word_bpe_49k.json"), end_id=1)
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level ids, and the digest of what they decode to."""
+    return bpe_digests(table(spark, folder, "documents"))
+
+
+def bpe_digests(documents: DataFrame) -> DataFrame:
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    return byte_bpe.decode_ids(byte_bpe.encode_texts(documents, ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

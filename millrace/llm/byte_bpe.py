@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from millrace.llm.segment_ids import SegmentIds
-from millrace.llm.words import find_words, range_codes, spans, text_blocks
+from millrace.llm.words import cut_at_marks, find_words, range_codes, spans, text_blocks
 
 #: White space by Unicode's property; regex's own \s would add four control characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -170,7 +170,8 @@ def cut_at_spaces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     kept = end > start
     start, end = start[kept], end[kept]
     order = np.argsort(start, kind="stable")
-    return start[order], end[order]
+    start, end = start[order], end[order]
+    return (start, end) if whole.any() else cut_at_marks(data, start, end)
 
 
 def encode_texts(documents: DataFrame, ranks: str) -> DataFrame:

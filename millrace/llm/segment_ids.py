@@ -7,6 +7,7 @@ of a whole text together by array lookups.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -16,44 +17,49 @@ from millrace.llm.words import spans
 class SegmentIds:
     """Ids of the pieces met so far, by code.
 
-    ``encode`` turns byte strings into a sequence of id lists. At ``limit`` pieces the memory starts
-    anew, which bounds it and changes no result.
+    ``encode`` turns byte strings into a sequence of id lists. Beyond ``limit`` pieces, those that only one
+    block has used since the last time are forgotten, which bounds the memory and changes no result.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], limit: int = 600_000):
         self.encode, self.limit = encode, limit
-        self.clear()
+        self._keep(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int64))
 
-    def clear(self) -> None:
-        self.number: dict[int, int] = {}
-        self.ids = np.zeros(1 << 16, np.int32)
-        self.first = np.zeros(1 << 16, np.int64)
-        self.used = 0
+    def _keep(self, codes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Hold these pieces alone."""
+        self.codes, self.ids = codes, ids
+        self.first = np.concatenate([[0], np.cumsum(sizes)])
+        self.uses = np.zeros(len(codes), np.int32)
+        self.number = dict(zip(codes.tolist(), range(len(codes)), strict=True))
 
-    def _add(self, codes: list[int], pieces: list[bytes]) -> None:
+    def _forget(self) -> None:
+        kept = np.flatnonzero(self.uses > 1)
+        if len(kept) > self.limit // 2:
+            kept = kept[:0]
+        sizes = self.first[kept + 1] - self.first[kept]
+        self._keep(self.codes[kept], self.ids[spans(self.first[kept], sizes)], sizes)
+
+    def _add(self, codes: np.ndarray, pieces: list[bytes]) -> None:
         encoded = self.encode(pieces)
         sizes = np.fromiter(map(len, encoded), np.int64, len(pieces))
-        at, n = len(self.number), len(pieces)
-        for name, needed in (("ids", self.used + int(sizes.sum())), ("first", at + n + 1)):
-            if (old := getattr(self, name)).size < needed:
-                setattr(self, name, np.concatenate([old, np.zeros(max(needed - old.size, old.size), old.dtype)]))
-        self.first[at + 1 : at + n + 1] = self.used + np.cumsum(sizes)
-        total = int(sizes.sum())
-        self.ids[self.used : self.used + total] = np.fromiter((i for one in encoded for i in one), np.int32, total)
-        self.used += total
-        self.number.update(zip(codes, range(at, at + n), strict=True))
+        self.number.update(zip(codes.tolist(), range(len(self.codes), len(self.codes) + len(codes)), strict=True))
+        self.codes = np.concatenate([self.codes, codes])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(sizes.sum()))])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(codes), np.int32)])
 
     def __call__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the pieces ``data[start[i]:end[i]]`` in order, and the number of ids of each."""
-        if len(self.number) > self.limit:
-            self.clear()
+        if len(self.codes) > self.limit:
+            self._forget()
         distinct, at, member = np.unique(code, return_index=True, return_inverse=True)
-        known = distinct.tolist()
-        new = [i for i, c in enumerate(known) if c not in self.number]
-        if new:
-            where = at[new]
+        number = np.fromiter(map(self.number.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            number[new] = np.arange(len(self.codes), len(self.codes) + len(new))
             text = data.tobytes()
-            self._add([known[i] for i in new], [text[a:b] for a, b in zip(start[where].tolist(), end[where].tolist(), strict=True)])
-        number = np.fromiter(map(self.number.__getitem__, known), np.int64, len(known))[member]
+            self._add(distinct[new], [text[a:b] for a, b in zip(start[at[new]].tolist(), end[at[new]].tolist(), strict=True)])
+        self.uses[number] += 1
+        number = number[member]
         sizes = self.first[number + 1] - self.first[number]
         return self.ids[spans(self.first[number], sizes)], sizes

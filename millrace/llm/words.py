@@ -16,6 +16,11 @@ import pyarrow as pa
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 
+MARK = np.zeros(256, bool)
+MARK[list(b",.;:!?")] = True
+LETTER = np.zeros(256, bool)
+LETTER[65:91] = LETTER[97:123] = True
+
 BLOCK_BYTES = 1 << 19
 _STEP = 0x9E3779B97F4A7C15
 _RATIO = 0xD1342543DE82EF95
@@ -83,6 +88,16 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> Word
     return Words(data, start, end, range_codes(data, start, end, fold), np.searchsorted(start, offsets))
 
 
+def cut_at_marks(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words cut once more between an ASCII letter and a punctuation mark after it.
+
+    Tokenizers that split letters from punctuation see no difference, and "word," needs no
+    entry beside "word".
+    """
+    at = np.flatnonzero(MARK[data[1:]] & LETTER[data[:-1]]) + 1
+    return np.sort(np.concatenate([start, at]), kind="stable"), np.sort(np.concatenate([end, at]), kind="stable")
+
+
 def range_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool) -> np.ndarray:
     """Codes of byte ranges; with ``fold``, A-Z count as a-z."""
     up, down = _power(len(data) + 1)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_bpe, exact_search, hnsw, html_text, mixing, token_files
+from millrace.llm import byte_bpe, exact_search, hnsw, html_text, mixing, near_duplicates, token_files
 from millrace.session import scratch_path
 
 
@@ -65,3 +65,8 @@ def bpe_digests(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents by 4-word shingles, 80 percent similar or more."""
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"), size=4, percent=80)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
-from millrace.llm.tables import stored
+from millrace.llm.tables import if_small, stored
 from millrace.llm.words import mix, shingles, word_blocks
 
 BINS = 128
@@ -156,15 +156,16 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
         sets.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("id"), F.any_value("keys").alias("keys")),
         "set-classes",
     )
-    exploded = classes.select("id", F.col("n_shingles").alias("n"), "keys", F.posexplode("keys").alias("band", "key"))
+    exploded = classes.select("id", F.posexplode("keys").alias("band", "key"))
     shared = exploded.groupBy("key").count().where("count > 1").select("key")
+    members = stored(exploded.join(shared, "key"), "shared-keys")
+    ids = stored(members.select("id").distinct(), "bucket-ids")
     # The keys of the other bands, from the next one on, give the order inside a bucket.
     others = F.concat(F.slice("keys", F.col("band") + 2, F.lit(BANDS)), F.slice("keys", F.lit(1), F.col("band")))
-    buckets = stored(exploded.join(shared, "key").select("key", "id", "n", others.alias("next")), "buckets")
-    texts = stored(
-        documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(buckets.select("id").distinct(), "id").dropDuplicates(["id"]),
-        "bucket-texts",
-    )
+    described = classes.join(if_small(ids), "id").select("id", F.col("n_shingles").alias("n"), "keys")
+    buckets = stored(members.join(described, "id").select("key", "id", "n", others.alias("next")), "buckets")
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = stored(rows.join(if_small(ids), "id").dropDuplicates(["id"]), "bucket-texts")
     links = components = None
     turn = 0
     while True:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_bpe, exact_search, hnsw, html_text, mixing, near_duplicates, token_files
+from millrace.llm import byte_bpe, exact_search, hnsw, html_text, language_model, mixing, near_duplicates, token_files, toxicity
 from millrace.session import scratch_path
 
 
@@ -70,3 +70,24 @@ def bpe_digests(documents: DataFrame) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents by 4-word shingles, 80 percent similar or more."""
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"), size=4, percent=80)
+
+
+def remainder(n: int) -> str:
+    """A document's fold among n, as SQL."""
+    return f"crc32(cast(cast(doc_id as string) as binary)) % {n}"
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out from training."""
+    documents = table(spark, folder, "documents")
+    model = toxicity.fit(documents, table(spark, folder, "labels"), f"{remainder(5)} <> 0")
+    predicted = F.when(F.col("score") >= 0.5, 1).otherwise(0)
+    return toxicity.score_texts(documents, model).select(
+        "doc_id", F.expr(f"{remainder(5)} = 0").alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the documents is held out from training."""
+    scores = language_model.score_texts(table(spark, folder, "documents"), f"{remainder(7)} <> 2")
+    return scores.withColumn("held_out", F.expr(f"{remainder(7)} = 2"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_bpe, exact_search, hnsw, html_text, language_model, mixing, near_duplicates, token_files, toxicity
+from millrace.llm import byte_bpe, exact_search, hnsw, html_text, language_model, mixing, near_duplicates, repeated_passages, token_files, toxicity
 from millrace.session import scratch_path
 
 
@@ -91,3 +91,8 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document; a seventh of the documents is held out from training."""
     scores = language_model.score_texts(table(spark, folder, "documents"), f"{remainder(7)} <> 2")
     return scores.withColumn("held_out", F.expr(f"{remainder(7)} = 2"))
+
+
+def passages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    return repeated_passages.repeated_passages(table(spark, folder, "documents"))

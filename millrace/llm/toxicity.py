@@ -131,20 +131,39 @@ def fit(documents: DataFrame, labels: DataFrame, learns: Column | str, sample: i
     return train(features, rows["toxic"].to_numpy().astype(np.int64))
 
 
+def text_scores(texts: pa.Array, weights: np.ndarray, offset: float) -> np.ndarray:
+    """The score of each whole text, from 0 to 1; null counts as empty."""
+    scores = [np.zeros(0)]
+    for _, data, offsets in text_blocks(texts):
+        features, first = word_features(data, offsets)
+        total = np.concatenate([[0], np.cumsum(weights[features])])[first]
+        scores.append(1 / (1 + np.exp(-np.clip(np.diff(total) + offset, -700, 700))))
+    return np.concatenate(scores)
+
+
 def score_texts(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """doc_id and score, from 0 to 1, of each document's whole text; null counts as empty."""
-    weights, offset = model
-    used = np.flatnonzero(weights)
-    values, kind = weights[used], documents.schema["doc_id"].dataType.simpleString()
+    used, kind = np.flatnonzero(model[0]), documents.schema["doc_id"].dataType.simpleString()
+    values, offset = model[0][used], model[1]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(FEATURES)
-        own[used] = values
+        weights = np.zeros(FEATURES)
+        weights[used] = values
         for batch in batches:
-            for at, data, offsets in text_blocks(batch.column(1)):
-                features, first = word_features(data, offsets)
-                total = np.concatenate([[0], np.cumsum(own[features])])[first]
-                chance = 1 / (1 + np.exp(-np.clip(np.diff(total) + offset, -700, 700)))
-                yield pa.record_batch({"doc_id": batch.column(0).slice(at, len(chance)), "score": pa.array(chance)})
+            yield pa.record_batch({"doc_id": batch.column(0), "score": pa.array(text_scores(batch.column(1), weights, offset))})
 
     return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+
+
+def keep_below(documents: DataFrame, model: tuple[np.ndarray, float], limit: float) -> DataFrame:
+    """The documents whose score is below a limit, with all their columns."""
+    used, place = np.flatnonzero(model[0]), documents.columns.index("text")
+    values, offset = model[0][used], model[1]
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.zeros(FEATURES)
+        weights[used] = values
+        for batch in batches:
+            yield batch.filter(pa.array(text_scores(batch.column(place), weights, offset) < limit))
+
+    return documents.mapInArrow(keep, documents.schema)

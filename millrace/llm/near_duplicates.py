@@ -21,6 +21,8 @@ from millrace.llm.words import mix, shingles, word_blocks
 
 BINS = 128
 BANDS = 32
+#: Each turn of comparisons takes one of so many shares of the bands.
+SHARES = 1
 
 
 def distinct_shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -130,7 +132,7 @@ def candidate_pairs(buckets: DataFrame, turn: int, percent: int) -> DataFrame:
             yield pa.record_batch({"x": members.take(pa.array(same)), "y": members.take(pa.array(same + 1))})
             last = batch.slice(batch.num_rows - 1) if batch.num_rows else last
 
-    place = [F.element_at("next", (i + 5 * turn) % (BANDS - 1) + 1).alias(f"next{i}") for i in range(5)]
+    place = [F.element_at("next", (i + 5 * (turn // SHARES)) % (BANDS - 1) + 1).alias(f"next{i}") for i in range(5)]
     ordered = buckets.select("key", "id", "n", "component", *place)
     order = ["key", *(f"next{i}" for i in range(5)), "id"]
     row = "struct<id: long, n: long, component: long>"
@@ -149,7 +151,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     as copies of it.
 
     Equal sets are one class, whatever their number, and only one document per class is
-    compared. Turns of comparisons go on until one finds no new link.
+    compared. Turns of comparisons go on until all bands have been through one without a new link;
+    no pair is compared twice.
     """
     sets = document_sets(documents, size)
     classes = stored(
@@ -163,21 +166,26 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     # The keys of the other bands, from the next one on, give the order inside a bucket.
     others = F.concat(F.slice("keys", F.col("band") + 2, F.lit(BANDS)), F.slice("keys", F.lit(1), F.col("band")))
     described = classes.join(if_small(ids), "id").select("id", F.col("n_shingles").alias("n"), "keys")
-    buckets = stored(members.join(described, "id").select("key", "id", "n", others.alias("next")), "buckets")
+    buckets = stored(members.join(described, "id").select("band", "key", "id", "n", others.alias("next")), "buckets")
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     texts = stored(rows.join(if_small(ids), "id").dropDuplicates(["id"]), "bucket-texts")
-    links = components = None
-    turn = 0
-    while True:
-        labelled = buckets.withColumn("component", F.col("id"))
+    links = components = tried = None
+    turn = quiet = 0
+    while quiet < SHARES:
+        labelled = buckets.where(F.col("band") % SHARES == turn % SHARES).withColumn("component", F.col("id"))
         if components is not None:
-            labelled = buckets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        found = stored(confirmed(candidate_pairs(stored(labelled, "labelled"), turn, percent), texts, size, percent), "links")
+            labelled = labelled.drop("component").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        pairs = candidate_pairs(stored(labelled, "labelled"), turn, percent)
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried = pairs if tried is None else tried.union(pairs)
+        found = stored(confirmed(pairs, texts, size, percent), "links")
+        turn += 1
         if found.isEmpty():
-            break
+            quiet += 1
+            continue
+        quiet = 0
         links = found if links is None else links.union(found)
         components = connected_components(links)
-        turn += 1
     own = classes.select("n_shingles", "low", "high", F.col("id").alias("component_id"))
     if components is not None:
         own = own.join(components.toDF("component_id", "smallest"), "component_id", "left").withColumn(

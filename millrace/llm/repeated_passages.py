@@ -9,13 +9,14 @@ aligned outwards word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain as chain_iterators
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import if_small, stored
+from millrace.llm.tables import if_small, small_batches, stored
 from millrace.llm.words import Words, column_bytes, find_words, word_blocks
 
 SEED = 10
@@ -123,7 +124,7 @@ def chained(matches: DataFrame) -> DataFrame:
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.zeros((4, 0), np.int64)
-        for batch in [*batches, None]:
+        for batch in chain_iterators(batches, [None]):
             own = rest if batch is None else np.hstack([rest, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])])
             cuts = np.flatnonzero((own[:2, 1:] != own[:2, :-1]).any(0)) + 1
             ends = [*cuts.tolist(), own.shape[1]] if batch is None else cuts.tolist()
@@ -172,7 +173,8 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
 
     both = found.join(texts.withColumnRenamed("id", "doc_id"), "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
     schema = ", ".join(f"{name} long" for name in CHAIN) + ", alike double"
-    return both.select(*CHAIN, "text", "other_text").mapInArrow(align, schema)
+    with small_batches(documents.sparkSession, 256):
+        return stored(both.select(*CHAIN, "text", "other_text").mapInArrow(align, schema), "passages")
 
 
 def without_repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:

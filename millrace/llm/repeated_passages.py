@@ -101,6 +101,13 @@ def extension(a: np.ndarray, b: np.ndarray) -> int:
     return int(score.argmax()) + 1 if len(score) and score.max() > 0 else 0
 
 
+def words_of(texts: pa.Array, ids: np.ndarray) -> list[np.ndarray]:
+    """The word codes of each text; texts of the same document are read once."""
+    _, at, member = np.unique(ids, return_index=True, return_inverse=True)
+    words = find_words(*column_bytes(texts.take(pa.array(at))))
+    return [words.code[words.first[i] : words.first[i + 1]] for i in member]
+
+
 def matched_seeds(documents: DataFrame) -> DataFrame:
     """Each seed that occurred before: doc_id, place, and the same of its first occurrence."""
 
@@ -160,10 +167,10 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 128):
                 batch = whole.slice(at, 128)
-                sides = [find_words(*column_bytes(batch[name])) for name in ("text", "other_text")]
+                sides = [words_of(batch[text], batch[i].to_numpy()) for text, i in (("text", "doc_id"), ("other_text", "other_id"))]
                 table, alike = np.stack([batch[name].to_numpy() for name in CHAIN], 1).copy(), np.zeros(batch.num_rows)
                 for i, row in enumerate(table):
-                    a, b = (side.code[side.first[i] : side.first[i + 1]] for side in sides)
+                    a, b = (side[i] for side in sides)
                     before = extension(a[: row[2]][::-1], b[: row[4]][::-1])
                     after = extension(a[row[3] :], b[row[5] :])
                     row[2:] += (-before, after, -before, after)

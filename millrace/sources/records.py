@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.splitting import field, split_first, trim_control, with_split
+from millrace.functions.splitting import escaped_pieces, field, split_first, trim_control, with_split
 from millrace.functions.validation import as_double, as_long, is_iso_date
 
 LINE_KEYS = ["file_name", "offset", "loaded_at"]
@@ -78,10 +78,11 @@ def classify_dividend_lines(lines: DataFrame) -> DataFrame:
     """Dividend lines split at unescaped commas, typed, with a ``status``.
 
     ``status`` is ``header`` (first field ``exchange``), ``short`` (fewer than four
-    fields), ``bad_dividend`` (field 3 not a decimal number) or ``dividend``.
+    fields, empty ones counted), ``bad_dividend`` (field 3 not a decimal number) or
+    ``dividend``.
     """
     f = F.col("_f")
-    typed = with_split(lines, "_f", "line", ",", "escaped").select(
+    typed = lines.select("*", escaped_pieces("line", ",").alias("_f")).select(
         *LINE_KEYS,
         "line",
         F.size(f).alias("_n"),

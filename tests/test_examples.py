@@ -192,7 +192,7 @@ def test_dividend_lines_escaped_split(spark):
     rows = {r["offset"]: (r["status"], r["symbol"]) for r in records.classify_dividend_lines(lines).collect()}
     assert rows[0][0] == "header"
     assert rows[1] == ("dividend", " S")
-    assert rows[2][0] == "short"
+    assert rows[2][0] == "bad_dividend"
     assert rows[3][0] == "bad_dividend"
     assert rows[4] == ("dividend", "S\\,T")
 

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-# Exact decimal type for summing prices: prices have few fraction digits, so sums and
-# window differences carry no rounding error and means round once, at the end.
-PRICE_DECIMAL = "decimal(28,10)"
-
 
 def closing_prices(bars: DataFrame) -> DataFrame:
     """Project bars to ``symbol, date, close``, keeping repeats."""
@@ -40,33 +36,21 @@ def moving_average(
     """Mean of each run of ``size`` consecutive rows per key, labelled by first and last date.
 
     Rows are ordered by ``order`` (date, then close to break ties). A key with ``n`` rows
-    gives ``max(0, n - size + 1)`` rows. The window sum is the difference of two running
-    sums in exact decimal arithmetic, so every row costs O(1) whatever the window size.
+    gives ``max(0, n - size + 1)`` rows.
     Returns ``symbol, start_date, end_date, average``.
     """
     if size < 1:
         raise ValueError("size must be at least 1")
     ordered = Window.partitionBy(key).orderBy(*order)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = F.sum(F.col(value).cast(PRICE_DECIMAL)).over(running)
-    staged = df.select(
-        F.col(key),
-        *[F.col(c) for c in order],
-        F.row_number().over(ordered).alias("_rn"),
-        run.alias("_run"),
-        F.lag(order[0], size - 1).over(ordered).alias("start_date"),
-    )
-    # Same window order as above, so Spark reuses the sort instead of sorting again.
-    windowed = staged.select(
-        "*", F.lag("_run", size).over(ordered).alias("_before")
-    ).where(F.col("_rn") >= size)
-    total = F.col("_run") - F.coalesce(F.col("_before"), F.lit(0).cast(PRICE_DECIMAL))
-    return windowed.select(
+    last_rows = ordered.rowsBetween(1 - size, Window.currentRow)
+    windowed = df.select(
         F.col(key).alias("symbol"),
-        "start_date",
+        F.lag(order[0], size - 1).over(ordered).alias("start_date"),
         F.col(order[0]).alias("end_date"),
-        (total / F.lit(size)).cast("double").alias("average"),
+        F.avg(value).over(last_rows).alias("average"),
+        F.row_number().over(ordered).alias("_rn"),
     )
+    return windowed.where(F.col("_rn") >= size).drop("_rn")
 
 
 def dividend_changes(df: DataFrame, epsilon: float = 1e-6) -> DataFrame:

@@ -212,3 +212,11 @@ def test_score_text(spark, value, expected):
 
     df = spark.createDataFrame([(value,)], "x double")
     assert df.select(score_text(F.col("x"))).first()[0] == expected
+
+
+def test_moving_average_of_very_large_small_and_periodic_closes(spark):
+    closes = {"L": [1e19, 1e19, 1e19], "S": [1e-11, 1e-11, 1e-11], "P": [1.0, 1.0, 2.0]}
+    rows = [(s, f"2020-01-0{i + 1}", c) for s, values in closes.items() for i, c in enumerate(values)]
+    bars = spark.createDataFrame(rows, "symbol string, date string, close double")
+    got = {r["symbol"]: r["average"] for r in series.moving_average(bars, 3).collect()}
+    assert got == {s: pytest.approx(sum(v) / 3, rel=1e-15) for s, v in closes.items()}

@@ -13,7 +13,7 @@ from itertools import chain as chain_iterators
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.tables import if_small, small_batches, stored
@@ -25,6 +25,8 @@ WINDOW = 16
 GAP = 40
 #: What a different word costs where a passage is extended, against 1 for an equal word.
 MISMATCH = 4
+#: Words on both sides of a chain that are aligned with it, at least.
+REACH = 64
 
 
 def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -92,20 +94,32 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
-def extension(a: np.ndarray, b: np.ndarray) -> int:
-    """How far two word sequences stay alike from their start."""
-    n = min(len(a), len(b))
-    score = np.cumsum(np.where(a[:n] == b[:n], 1, -MISMATCH))
-    stop = np.flatnonzero(score < np.maximum.accumulate(np.maximum(score, 0)) - 3 * MISMATCH)
-    score = score[: stop[0]] if len(stop) else score
-    return int(score.argmax()) + 1 if len(score) and score.max() > 0 else 0
+def extensions(a: np.ndarray, b: np.ndarray, at: np.ndarray, room: np.ndarray, step: int, reach: int) -> np.ndarray:
+    """How far pairs of word sequences stay alike, within ``reach`` words.
 
+    Pair i starts at ``a[at[0, i]]`` and ``b[at[1, i]]``, goes on by ``step`` and has ``room[i]`` words.
+    """
+    k = np.arange(reach)
+    inside = k < room[:, None]
+    places = np.where(inside, at[:, :, None] + step * k, 0)
+    score = np.cumsum(np.where(inside & (a[places[0]] == b[places[1]]), 1, -MISMATCH), 1)
+    over = score < np.maximum.accumulate(np.maximum(score, 0), 1) - 3 * MISMATCH
+    score[np.logical_or.accumulate(over, 1)] = -1
+    return np.where(score.max(1) > 0, score.argmax(1) + 1, 0)
+
+
+def word_codes(documents: DataFrame) -> DataFrame:
+    """Each document's words as 32-bit codes, four bytes a word: id and codes."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, words in word_blocks(batch.column(1)):
+                codes = pa.py_buffer(words.code.astype(np.uint32))
+                ends = pa.py_buffer((4 * words.first).astype(np.int32))
+                column = pa.Array.from_buffers(pa.binary(), words.texts, [None, ends, codes])
+                yield pa.record_batch({"id": batch.column(0).slice(at, words.texts), "codes": column})
 
-def words_of(texts: pa.Array, ids: np.ndarray) -> list[np.ndarray]:
-    """The word codes of each text; texts of the same document are read once."""
-    _, at, member = np.unique(ids, return_index=True, return_inverse=True)
-    words = find_words(*column_bytes(texts.take(pa.array(at))))
-    return [words.code[words.first[i] : words.first[i + 1]] for i in member]
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(code, "id long, codes binary")
 
 
 def matched_seeds(documents: DataFrame) -> DataFrame:
@@ -119,6 +133,7 @@ def matched_seeds(documents: DataFrame) -> DataFrame:
                 yield pa.record_batch({"code": pa.array(code.view(np.int64)), "doc_id": ids, "place": pa.array(place, pa.int32())})
 
     rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "code long, doc_id long, place int")
+    rows = stored(rows, "seeds")
     firsts = rows.groupBy("code").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
     firsts = stored(firsts.where("first.doc_id < last").select("code", "first"), "first-seeds")
     return rows.join(firsts, "code").where("doc_id > first.doc_id").select(
@@ -157,31 +172,44 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     Returns doc_id, other_id, start, end, other_start, other_end (word places, ends excluded) and alike, the
     share of the passage's words that the other one holds, at least 0.7. A passage in many documents is reported once for each but the
     first. Null, empty and short texts have none.
+
+    The ends of a chain are aligned over up to ``least`` words, or ``REACH`` if that is more: enough to make any
+    seed of a passage a whole passage. Equal words further out have seeds and chains of their own.
     """
-    found = stored(chained(matched_seeds(documents)), "chains")
-    ids = stored(found.select(F.explode(F.array("doc_id", "other_id")).alias("id")).distinct(), "chained-ids")
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    texts = stored(texts.join(if_small(ids), "id").dropDuplicates(["id"]), "chained-texts")
+    with small_batches(documents.sparkSession):
+        found = stored(chained(matched_seeds(documents)), "chains")
+        ids = stored(found.select(F.explode(F.array("doc_id", "other_id")).alias("id")).distinct(), "chained-ids")
+        codes = stored(word_codes(documents).join(if_small(ids), "id").dropDuplicates(["id"]), "word-codes")
+    reach = max(least, REACH)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 128):
-                batch = whole.slice(at, 128)
-                sides = [words_of(batch[text], batch[i].to_numpy()) for text, i in (("text", "doc_id"), ("other_text", "other_id"))]
-                table, alike = np.stack([batch[name].to_numpy() for name in CHAIN], 1).copy(), np.zeros(batch.num_rows)
-                for i, row in enumerate(table):
-                    a, b = (side[i] for side in sides)
-                    before = extension(a[: row[2]][::-1], b[: row[4]][::-1])
-                    after = extension(a[row[3] :], b[row[5] :])
-                    row[2:] += (-before, after, -before, after)
-                    alike[i] = np.isin(a[row[2] : row[3]], b[row[4] : row[5]]).mean()
-                kept = (table[:, 3] - table[:, 2] >= least) & (alike >= 0.7)
-                yield pa.record_batch({**{name: pa.array(table[kept, i]) for i, name in enumerate(CHAIN)}, "alike": pa.array(alike[kept])})
-
-    both = found.join(texts.withColumnRenamed("id", "doc_id"), "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
+        for batch in batches:
+            table, alike = np.stack([batch[name].to_numpy() for name in CHAIN], 1).copy(), np.zeros(batch.num_rows)
+            (a, a_at), (b, b_at) = (column_bytes(batch[name]) for name in ("words", "other_words"))
+            a, b, a_at, b_at = a.view(np.uint32), b.view(np.uint32), a_at // 4, b_at // 4
+            # From places in the documents to places in the codes at hand.
+            shift = np.stack([a_at[:-1] - np.maximum(table[:, 2] - reach, 0), b_at[:-1] - np.maximum(table[:, 4] - reach, 0)])
+            start, end = table[:, [2, 4]].T + shift, table[:, [3, 5]].T + shift
+            before = extensions(a, b, start - 1, np.minimum(start[0] - a_at[:-1], start[1] - b_at[:-1]), -1, reach)
+            after = extensions(a, b, end, np.minimum(a_at[1:] - end[0], b_at[1:] - end[1]), 1, reach)
+            table[:, 2:] += np.stack([-before, after, -before, after], 1)
+            start, end = start - before, end + after
+            for i in np.flatnonzero(table[:, 3] - table[:, 2] >= least):
+                one, other = a[start[0, i] : end[0, i]], b[start[1, i] : end[1, i]]
+                alike[i] = 1 if np.array_equal(one, other) else np.isin(one, other).mean()
+            kept = (table[:, 3] - table[:, 2] >= least) & (alike >= 0.7)
+            yield pa.record_batch({**{name: pa.array(table[kept, i]) for i, name in enumerate(CHAIN)}, "alike": pa.array(alike[kept])})
+
+    def around(start: str, end: str) -> Column:
+        """The codes of a chain's words and of ``reach`` words on both sides."""
+        first = f"greatest({start} - {reach}, 0)"
+        return F.expr(f"substring(codes, int(4 * {first} + 1), int(4 * ({end} + {reach} - {first})))")
+
+    one = found.join(codes, F.col("doc_id") == F.col("id")).select(*CHAIN, around("start", "end").alias("words"))
+    both = one.join(codes, F.col("other_id") == F.col("id")).select(*CHAIN, "words", around("other_start", "other_end").alias("other_words"))
     schema = ", ".join(f"{name} long" for name in CHAIN) + ", alike double"
-    with small_batches(documents.sparkSession, 256):
-        return stored(both.select(*CHAIN, "text", "other_text").mapInArrow(align, schema), "passages")
+    with small_batches(documents.sparkSession):
+        return stored(both.mapInArrow(align, schema), "passages")
 
 
 def without_repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
@@ -207,6 +235,7 @@ def without_repeated_passages(documents: DataFrame, least: int = 50) -> DataFram
             yield pa.record_batch({"cut_id": batch.column(2), "cut_text": pa.array(texts, pa.string())})
 
     rows = documents.select("text", F.col("doc_id").cast("long").alias("doc_id")).join(if_small(ranges), "doc_id")
-    cut_texts = stored(rows.select("text", "cuts", "doc_id").mapInArrow(cut, "cut_id long, cut_text string"), "cut-texts")
+    with small_batches(documents.sparkSession):
+        cut_texts = stored(rows.select("text", "cuts", "doc_id").mapInArrow(cut, "cut_id long, cut_text string"), "cut-texts")
     joined = documents.join(cut_texts.dropDuplicates(["cut_id"]), F.col("doc_id") == F.col("cut_id"), "left")
     return joined.withColumn("text", F.coalesce("cut_text", "text")).select(*(f"`{c}`" for c in documents.columns))

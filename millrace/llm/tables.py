@@ -25,11 +25,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Jobs started inside hand Python at most ``rows`` rows at once, for rows that hold long texts."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def small_batches(spark: SparkSession, size: int = 8 << 20) -> Iterator[None]:
+    """Jobs started inside hand Python about ``size`` bytes at once, however long the texts are."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(key)
-    spark.conf.set(key, rows)
+    spark.conf.set(key, size)
     try:
         yield
     finally:

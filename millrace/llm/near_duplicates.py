@@ -9,6 +9,7 @@ few centres rather than pair by pair, and a link counts only if the full sets co
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from millrace.llm.words import mix, shingles, word_blocks
 
 BINS = 128
 BANDS = 32
-#: Each turn of comparisons takes one of so many shares of the bands.
-SHARES = 1
+#: The first turn of comparisons takes so many bands: enough to connect close copies, which later turns leave out.
+FIRST_BANDS = 4
 
 
 def distinct_shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -132,7 +133,7 @@ def candidate_pairs(buckets: DataFrame, turn: int, percent: int) -> DataFrame:
             yield pa.record_batch({"x": members.take(pa.array(same)), "y": members.take(pa.array(same + 1))})
             last = batch.slice(batch.num_rows - 1) if batch.num_rows else last
 
-    place = [F.element_at("next", (i + 5 * (turn // SHARES)) % (BANDS - 1) + 1).alias(f"next{i}") for i in range(5)]
+    place = [F.element_at("next", (i + 5 * turn) % (BANDS - 1) + 1).alias(f"next{i}") for i in range(5)]
     ordered = buckets.select("key", "id", "n", "component", *place)
     order = ["key", *(f"next{i}" for i in range(5)), "id"]
     row = "struct<id: long, n: long, component: long>"
@@ -151,8 +152,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     as copies of it.
 
     Equal sets are one class, whatever their number, and only one document per class is
-    compared. Turns of comparisons go on until all bands have been through one without a new link;
-    no pair is compared twice.
+    compared. A first turn over few bands connects close copies; turns over all bands follow until one
+    finds no new link. No pair is compared twice.
     """
     sets = document_sets(documents, size)
     classes = stored(
@@ -170,22 +171,19 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     texts = stored(rows.join(if_small(ids), "id").dropDuplicates(["id"]), "bucket-texts")
     links = components = tried = None
-    turn = quiet = 0
-    while quiet < SHARES:
-        labelled = buckets.where(F.col("band") % SHARES == turn % SHARES).withColumn("component", F.col("id"))
+    for turn in count():
+        labelled = buckets.where(F.col("band") < (BANDS if turn else FIRST_BANDS)).withColumn("component", F.col("id"))
         if components is not None:
             labelled = labelled.drop("component").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         pairs = candidate_pairs(stored(labelled, "labelled"), turn, percent)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = pairs if tried is None else tried.union(pairs)
         found = stored(confirmed(pairs, texts, size, percent), "links")
-        turn += 1
-        if found.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected_components(links)
+        elif turn:
+            break
     own = classes.select("n_shingles", "low", "high", F.col("id").alias("component_id"))
     if components is not None:
         own = own.join(components.toDF("component_id", "smallest"), "component_id", "left").withColumn(

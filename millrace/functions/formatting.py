@@ -13,10 +13,6 @@ def score_text(x: Column, digits: int = 8) -> Column:
     the integer part is 0 (``0.5`` gives ``.5``, ``0`` gives ``0``), and no grouping.
     Rounding works on the exact decimal value of the double.
     """
-    exact = x.cast("decimal(38,18)")
-    rounded = F.bround(exact, digits)
-    plain = F.regexp_replace(F.regexp_replace(rounded.cast("string"), "0+$", ""), "\\.$", "")
+    plain = F.call_function("format_number", x, F.lit("###." + "#" * digits))
     unsigned = F.regexp_replace(plain, "^(-?)0\\.", "$1.")
-    return F.when(x.isNull(), F.lit(None)).otherwise(
-        F.when(unsigned.isin("", "-", "-0"), F.lit("0")).otherwise(unsigned)
-    )
+    return F.when(unsigned == "-0", "0").otherwise(unsigned)

@@ -230,7 +230,7 @@ def population_sample_boundaries(
     spark: SparkSession, tables_dir: str, partitions: int = 5, fraction: float = 0.1
 ) -> DataFrame:
     """Split points for a five-way sort by place from a 10% key sample: ``boundary, key``."""
-    keys = inputs.population_lines(spark, tables_dir).select("place")
+    keys = inputs.population_lines(spark, tables_dir).where(F.col("status") == "counted").select("place")
     return layout.sample_boundaries(keys, "place", partitions, fraction)
 
 

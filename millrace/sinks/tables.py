@@ -42,8 +42,11 @@ def land_shards(lines: DataFrame, dest: str, key: str = "file_name") -> None:
 
 
 def read_landed(spark: SparkSession, dest: str) -> DataFrame:
-    """The landed dataset: ``source_file, offset, line``."""
-    return spark.read.parquet(dest).select("source_file", "offset", "line")
+    """The landed dataset: ``source_file, offset, line``.
+
+    The schema is given because file names such as ``007`` would be read back as numbers.
+    """
+    return spark.read.schema("source_file string, offset long, line string").parquet(dest).select("source_file", "offset", "line")
 
 
 def declare_stocks_table(spark: SparkSession, name: str = "stocks", location: str | None = None) -> None:

@@ -206,7 +206,7 @@ def test_current_lines_keep_latest_delivery_once(spark):
     assert got == [("a.csv", 0, "new0"), ("b.csv", 0, "b0")]
 
 
-@pytest.mark.parametrize("value,expected", [(0.5, ".5"), (0.0, "0"), (1.25, "1.25"), (0.123456789, ".12345679"), (3.0, "3"), (2.000000005, "2")])
+@pytest.mark.parametrize("value,expected", [(0.5, ".5"), (0.0, "0"), (1.25, "1.25"), (0.123456789, ".12345679"), (3.0, "3"), (2.000000005, "2"), (1 / 2560, ".00039063"), (-0.0, "0"), (None, None)])
 def test_score_text(spark, value, expected):
     from millrace.functions.formatting import score_text
 
@@ -220,3 +220,13 @@ def test_moving_average_of_very_large_small_and_periodic_closes(spark):
     bars = spark.createDataFrame(rows, "symbol string, date string, close double")
     got = {r["symbol"]: r["average"] for r in series.moving_average(bars, 3).collect()}
     assert got == {s: pytest.approx(sum(v) / 3, rel=1e-15) for s, v in closes.items()}
+
+
+def test_sample_boundaries_split_all_keys_evenly(spark):
+    from millrace.operators.layout import sample_boundaries
+
+    keys = spark.range(20_000).select(F.format_string("k%05d", "id").alias("place"))
+    found = [(r["boundary"], int(r["key"][1:])) for r in sample_boundaries(keys, "place", 5, 0.5).orderBy("boundary").collect()]
+    assert [b for b, _ in found] == [1, 2, 3, 4]
+    cuts = [0, *(k for _, k in found), 20_000]
+    assert all(2_000 < b - a < 6_000 for a, b in zip(cuts, cuts[1:], strict=False))

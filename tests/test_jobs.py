@@ -135,3 +135,10 @@ def test_workflow_resumes(spark, small_tables, scratch):
     assert workflow.run_dividend_closes(spark, small_tables, run, out) == []
     lines = [l for f in read_text(out) for l in f]
     assert len(lines) == queries.dividend_closes_workflow(spark, small_tables).count()
+
+
+def test_landed_shard_names_stay_text(spark, scratch):
+    dest = os.path.join(scratch, "shards")
+    lines = spark.sql("select '007' file_name, 0L offset, 'a,b' line, timestamp'2026-01-01' loaded_at")
+    table_sinks.land_shards(lines, dest)
+    assert [tuple(r) for r in table_sinks.read_landed(spark, dest).collect()] == [("007", 0, "a,b")]

@@ -2,8 +2,9 @@
 
 Each document's set of word shingles is hashed once; the smallest hash in each of ``BINS`` equal
 ranges of values is its signature, and empty ranges borrow from a filled one that a second hash
-picks. Documents that agree in a band of the signature share a bucket. Buckets are compared with
-few centres rather than pair by pair, and a link counts only if the full sets confirm it.
+picks. Documents that agree in a band of the signature share a bucket. Comparing buckets with few centres
+connects most copies; of the pairs left, all are compared that short sketches of the sets can't rule out.
+A link counts only if the full sets confirm it.
 """
 
 from __future__ import annotations
@@ -17,13 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
-from millrace.llm.tables import if_small, stored
-from millrace.llm.words import mix, shingles, word_blocks
+from millrace.llm.tables import if_small, small_batches, stored
+from millrace.llm.words import column_bytes, mix, shingles, word_blocks
 
 BINS = 128
 BANDS = 32
 #: The first turn of comparisons takes so many bands: enough to connect close copies, which later turns leave out.
 FIRST_BANDS = 4
+#: Centres go on while at least one in so many compared pairs is a link.
+WORTHWHILE = 10
+SKETCH_BITS = 2048
+#: Members of a bucket whose sketches are compared with those of another such block at once.
+BLOCK = 256
 
 
 def distinct_shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -142,6 +148,95 @@ def candidate_pairs(buckets: DataFrame, turn: int, percent: int) -> DataFrame:
     return star.union(chain).where(differ).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def sketches(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each text ``SKETCH_BITS`` bits: whether an odd number of its shingles falls on each.
+
+    Shared shingles cancel out between two sketches, so at least as many shingles differ as bits do.
+    """
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = text * SKETCH_BITS + (mix(codes) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(place, minlength=(len(first) - 1) * SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).reshape(-1, SKETCH_BITS // 8)
+
+
+def possible_pairs(x: tuple[np.ndarray, ...], y: tuple[np.ndarray, ...], percent: int) -> Iterator[np.ndarray]:
+    """The pairs of ids from two blocks (id, n, component, sketch) that aren't connected and can be ``percent`` similar."""
+    step = max(1, 4096 // len(y[0]))
+    for at in range(0, len(x[0]), step):
+        ids, n, component, bits = (column[at : at + step, None] for column in x)
+        differ = np.bitwise_count(bits ^ y[3]).sum(2, np.int64)
+        i, j = np.nonzero((component != y[2]) & ((100 + percent) * differ <= (100 - percent) * (n + y[1])))
+        yield np.stack([ids[i, 0], y[0][j]])
+
+
+def remaining_pairs(buckets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs that share a bucket, aren't connected and aren't ruled out by their sketches.
+
+    Members travel in blocks, and only pairs of blocks with more than one component meet.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, codes, first in distinct_shingles(batch.column(1), size):
+                bits = pa.array([row.tobytes() for row in sketches(codes, first)], pa.binary())
+                yield pa.record_batch({"id": batch.column(0).slice(at, len(bits)), "bits": bits})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, component = batch["key"].to_numpy(), batch["component"].to_numpy()
+            starts = np.flatnonzero(np.diff(key, prepend=key[:1] - 1)) if len(key) else np.zeros(0, np.int64)
+            cuts = np.concatenate([np.arange(a, b, BLOCK) for a, b in zip(starts, [*starts[1:], len(key)], strict=True)] or [starts])
+            ends = np.append(cuts[1:], len(key)).astype(np.int64)
+            offsets = np.append(cuts, len(key))
+            lists = {name: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), batch[name]) for name in ("id", "n", "component")}
+            data = column_bytes(batch["bits"])[0].tobytes()
+            width = SKETCH_BITS // 8
+            bits = pa.array([data[a * width : b * width] for a, b in zip(cuts, ends, strict=True)], pa.binary())
+            yield pa.record_batch(
+                {
+                    "key": pa.array(key[cuts]),
+                    "block": pa.array(batch["id"].to_numpy()[cuts]),
+                    "low": pa.array(component[cuts]),
+                    "high": pa.array(component[ends - 1]),
+                    "ids": lists["id"],
+                    "sizes": lists["n"],
+                    "components": lists["component"],
+                    "bits": bits,
+                }
+            )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((2, 0), np.int64)]
+            for i in range(batch.num_rows):
+                x, y = (
+                    (
+                        *(batch[f"{name}{side}"][i].values.to_numpy() for name in ("ids", "sizes", "components")),
+                        np.frombuffer(batch[f"bits{side}"][i].as_py(), np.uint64).reshape(-1, SKETCH_BITS // 64),
+                    )
+                    for side in "xy"
+                )
+                found += possible_pairs(x, y, percent)
+            pairs = np.unique(np.sort(np.hstack(found), 0), axis=1)
+            yield pa.record_batch({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
+
+    open_buckets = buckets.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = stored(buckets.join(open_buckets.select("key"), "key").select("key", "component", "id", "n"), "open-buckets")
+    ids = stored(members.select("id").distinct(), "open-ids")
+    bits = stored(texts.join(if_small(ids), "id").select("id", "text").mapInArrow(sketch, "id long, bits binary"), "sketches")
+    order = ["key", "component", "id"]
+    kind = "key long, block long, low long, high long, ids array<long>, sizes array<long>, components array<long>, bits binary"
+    with small_batches(buckets.sparkSession):
+        ordered = members.join(bits, "id").select(*order, "n", "bits").repartitionByRange(*order).sortWithinPartitions(*order)
+        blocks = stored(ordered.mapInArrow(gather, kind), "blocks")
+        ends = blocks.select("key", "block", "low", "high")
+        meet = ends.toDF("key", "x", "low", "high").join(ends.toDF("key", "y", "other_low", "other_high"), "key")
+        meet = stored(meet.where("x <= y and (low < high or other_low < other_high or low <> other_low)").select("key", "x", "y"), "block-pairs")
+        sides = [blocks.select("key", F.col("block").alias(s), *(F.col(c).alias(c + s) for c in ("ids", "sizes", "components", "bits"))) for s in "xy"]
+        both = meet.join(sides[0], ["key", "x"]).join(sides[1], ["key", "y"]).drop("key", "x", "y")
+        return stored(both.mapInArrow(compare, "a long, b long").distinct(), "remaining-pairs")
+
+
 def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by near-duplicate texts.
 
@@ -152,8 +247,9 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     as copies of it.
 
     Equal sets are one class, whatever their number, and only one document per class is
-    compared. A first turn over few bands connects close copies; turns over all bands follow until one
-    finds no new link. No pair is compared twice.
+    compared. A first turn over few bands connects close copies; turns over all bands follow until they find few
+    new links. Then every pair that shares a bucket is connected, ruled out by its sketches, or compared. No pair
+    is compared twice.
     """
     sets = document_sets(documents, size)
     classes = stored(
@@ -171,19 +267,23 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     texts = stored(rows.join(if_small(ids), "id").dropDuplicates(["id"]), "bucket-texts")
     links = components = tried = None
+    few = False
     for turn in count():
         labelled = buckets.where(F.col("band") < (BANDS if turn else FIRST_BANDS)).withColumn("component", F.col("id"))
         if components is not None:
             labelled = labelled.drop("component").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        pairs = candidate_pairs(stored(labelled, "labelled"), turn, percent)
+        labelled = stored(labelled, "labelled")
+        pairs = remaining_pairs(labelled, texts, size, percent) if few else candidate_pairs(labelled, turn, percent)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = pairs if tried is None else tried.union(pairs)
         found = stored(confirmed(pairs, texts, size, percent), "links")
-        if not found.isEmpty():
+        new = found.count()
+        if new:
             links = found if links is None else links.union(found)
             components = connected_components(links)
-        elif turn:
+        if few:
             break
+        few = turn > 0 and new * WORTHWHILE <= pairs.count()
     own = classes.select("n_shingles", "low", "high", F.col("id").alias("component_id"))
     if components is not None:
         own = own.join(components.toDF("component_id", "smallest"), "component_id", "left").withColumn(

@@ -51,6 +51,20 @@ def test_same_groups_as_all_pairs(spark):
     assert kept == {i for i, (_, c) in got.items() if i == c}
 
 
+def test_copies_that_only_resemble_their_original(spark):
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(104)]
+    texts = []
+    for i in range(500):
+        # Two words of its own change ten of the hundred shingles: 0.82 alike with the original, about 0.68 with other copies.
+        copy, at = list(base), rng.randrange(5, 45)
+        copy[at], copy[at + rng.randrange(6, 50)] = f"x{i}", f"y{i}"
+        texts.append(" ".join(copy))
+    texts.insert(321, " ".join(base))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicate_groups(documents).collect()} == {0}
+
+
 def test_empty_table_and_repeated_rows(spark):
     documents = spark.createDataFrame([(1, "a b c")] * 3, "doc_id long, text string")
     assert {tuple(r) for r in near_duplicate_groups(documents).collect()} == {(1, 1, 1, True)}

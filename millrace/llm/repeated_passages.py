@@ -2,12 +2,13 @@
 
 Documents are sampled at seeds, runs of ``SEED`` words whose code is the smallest of ``WINDOW``
 neighbouring ones, so equal passages of ``SEED + WINDOW - 1`` words share one. Each seed's occurrences are matched
-with its first one only. The matches of two documents are chained in order, and the ends of each chain are
-aligned outwards word by word.
+with its first one only. The matches of two documents are chained in order. The words in and around each chain are
+aligned, and every run of them that stays alike is a passage by itself.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain as chain_iterators
 
@@ -23,8 +24,12 @@ SEED = 10
 WINDOW = 16
 #: Words between two matches at which going on costs as much as a match gains.
 GAP = 40
-#: What a different word costs where a passage is extended, against 1 for an equal word.
-MISMATCH = 4
+#: What an equal word gains and a different one costs: passages gain from 70 percent equal words on.
+EQUAL, DIFFERENT = 3, 7
+#: A passage ends where it would lose more than this: eight different words in a row.
+DROP = 8 * DIFFERENT
+#: Runs of so many words that occur once on both sides tie two texts together.
+ANCHOR = 4
 #: Words on both sides of a chain that are aligned with it, at least.
 REACH = 64
 
@@ -94,18 +99,81 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
-def extensions(a: np.ndarray, b: np.ndarray, at: np.ndarray, room: np.ndarray, step: int, reach: int) -> np.ndarray:
-    """How far pairs of word sequences stay alike, within ``reach`` words.
-
-    Pair i starts at ``a[at[0, i]]`` and ``b[at[1, i]]``, goes on by ``step`` and has ``room[i]`` words.
+def anchors(a: np.ndarray, b: np.ndarray, sure: list[tuple[int, int]]) -> np.ndarray:
+    """Places (rows: a, b) of equal runs of words, ascending on both sides: those that occur once in each, and ``sure`` ones."""
+    once = []
+    for codes in (a, b):
+        runs = np.zeros(max(len(codes) - ANCHOR + 1, 0), np.uint64)
+        for k in range(ANCHOR):
+            runs = runs * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + len(runs)]
+        run, at, n = np.unique(runs, return_index=True, return_counts=True)
+        once.append((run[n == 1], at[n == 1]))
+    _, i, j = np.intersect1d(once[0][0], once[1][0], True, True)
+    places = np.unique(np.hstack([[once[0][1][i], once[1][1][j]], np.array(sure).T]), axis=1).astype(np.int64)
+    if (np.diff(places) > 0).all():
+        return places
+    # The longest sequence that ascends on both sides; of equal places in a, the last in b comes first.
+    places = places[:, np.lexsort((-places[1], places[0]))]
+    ends: list[int] = []
+    last, before = [], []
+    for at, y in enumerate(places[1].tolist()):
+        k = bisect_left(ends, y)
+        ends[k : k + 1], last[k : k + 1] = [y], [at]
+        before.append(last[k - 1] if k else -1)
+    chosen, at = [], last[-1]
+    while at >= 0:
+        chosen.append(at)
+        at = before[at]
+    return places[:, chosen[::-1]]
+
+
+def aligned(a: np.ndarray, b: np.ndarray, sure: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of a its place in b, whether the two are equal, and how many words of b are skipped before it.
+
+    Between two anchors at different distances, words follow the first up to the place that leaves most words
+    equal, and the second from there on.
     """
-    k = np.arange(reach)
-    inside = k < room[:, None]
-    places = np.where(inside, at[:, :, None] + step * k, 0)
-    score = np.cumsum(np.where(inside & (a[places[0]] == b[places[1]]), 1, -MISMATCH), 1)
-    over = score < np.maximum.accumulate(np.maximum(score, 0), 1) - 3 * MISMATCH
-    score[np.logical_or.accumulate(over, 1)] = -1
-    return np.where(score.max(1) > 0, score.argmax(1) + 1, 0)
+    x, y = anchors(a, b, sure)
+    turns = np.flatnonzero(np.diff(y - x)) + 1
+    firsts, lasts = [0, *turns.tolist()], [*(turns - 1).tolist(), len(x) - 1]
+    place, skipped = np.arange(len(a)) + (y[0] - x[0]), np.zeros(len(a), np.int64)
+    for one, two in zip(lasts[:-1], firsts[1:], strict=True):
+        shift, other = int(y[one] - x[one]), int(y[two] - x[two])
+        low, high = int(x[one]) + 1, int(x[two])
+        # Words of a that b lacks; they stand between the two parts.
+        back = max(shift - other, 0)
+        k = np.arange(low, high)
+        left = np.concatenate([[0], np.cumsum(a[k] == b[np.minimum(k + shift, len(b) - 1)])])
+        right = np.concatenate([[0], np.cumsum(a[k] == b[np.maximum(k + other, 0)])])
+        split = low + int(np.argmax(left[: len(left) - back] - right[back:]))
+        place[split:] = np.arange(split, len(a)) + other
+        place[split : split + back] = -1
+        skipped[split] = max(other - shift, 0)
+    inside = (place >= 0) & (place < len(b))
+    return place, inside & (a == b[np.where(inside, place, 0)]), skipped
+
+
+def alike_runs(equal: np.ndarray, skipped: np.ndarray) -> list[tuple[int, int]]:
+    """Runs of aligned words that start and end with equal ones and nowhere lose more than ``DROP``."""
+    gains = np.where(equal, EQUAL, -DIFFERENT)
+    starts = np.flatnonzero(np.concatenate([[True], (equal[1:] != equal[:-1]) | (skipped[1:] > 0)]))
+    sums = np.add.reduceat(gains, starts)
+    found, first, end, total, best = [], -1, 0, 0, 0
+    for start, stop, gain, lost in zip(
+        starts.tolist(), [*starts[1:].tolist(), len(equal)], sums.tolist(), (DIFFERENT * skipped[starts]).tolist(), strict=True
+    ):
+        total -= lost
+        if first >= 0 and (total + min(gain, 0) <= 0 or total + min(gain, 0) < best - DROP):
+            found.append((first, end))
+            first = -1
+        if first < 0:
+            if gain < 0:
+                continue
+            first, total, best = start, 0, 0
+        total += gain
+        if total > best:
+            best, end = total, stop
+    return [*found, (first, end)] if first >= 0 else found
 
 
 def word_codes(documents: DataFrame) -> DataFrame:
@@ -170,10 +238,10 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     """Passages of at least ``least`` words that an earlier document (by doc_id) holds too.
 
     Returns doc_id, other_id, start, end, other_start, other_end (word places, ends excluded) and alike, the
-    share of the passage's words that the other one holds, at least 0.7. A passage in many documents is reported once for each but the
+    share of the passage's words that are equal in the other one, at least 0.7. A passage in many documents is reported once for each but the
     first. Null, empty and short texts have none.
 
-    The ends of a chain are aligned over up to ``least`` words, or ``REACH`` if that is more: enough to make any
+    The words around a chain are aligned over up to ``least`` words, or ``REACH`` if that is more: enough to make any
     seed of a passage a whole passage. Equal words further out have seeds and chains of their own.
     """
     with small_batches(documents.sparkSession):
@@ -184,21 +252,24 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table, alike = np.stack([batch[name].to_numpy() for name in CHAIN], 1).copy(), np.zeros(batch.num_rows)
+            table, rows = np.stack([batch[name].to_numpy() for name in CHAIN], 1), []
             (a, a_at), (b, b_at) = (column_bytes(batch[name]) for name in ("words", "other_words"))
             a, b, a_at, b_at = a.view(np.uint32), b.view(np.uint32), a_at // 4, b_at // 4
-            # From places in the documents to places in the codes at hand.
-            shift = np.stack([a_at[:-1] - np.maximum(table[:, 2] - reach, 0), b_at[:-1] - np.maximum(table[:, 4] - reach, 0)])
-            start, end = table[:, [2, 4]].T + shift, table[:, [3, 5]].T + shift
-            before = extensions(a, b, start - 1, np.minimum(start[0] - a_at[:-1], start[1] - b_at[:-1]), -1, reach)
-            after = extensions(a, b, end, np.minimum(a_at[1:] - end[0], b_at[1:] - end[1]), 1, reach)
-            table[:, 2:] += np.stack([-before, after, -before, after], 1)
-            start, end = start - before, end + after
-            for i in np.flatnonzero(table[:, 3] - table[:, 2] >= least):
-                one, other = a[start[0, i] : end[0, i]], b[start[1, i] : end[1, i]]
-                alike[i] = 1 if np.array_equal(one, other) else np.isin(one, other).mean()
-            kept = (table[:, 3] - table[:, 2] >= least) & (alike >= 0.7)
-            yield pa.record_batch({**{name: pa.array(table[kept, i]) for i, name in enumerate(CHAIN)}, "alike": pa.array(alike[kept])})
+            for i, (doc, other, start, end, other_start, other_end) in enumerate(table.tolist()):
+                # From places in the documents to places in the words at hand.
+                shift, other_shift = max(start - reach, 0), max(other_start - reach, 0)
+                one, two = a[a_at[i] : a_at[i + 1]], b[b_at[i] : b_at[i + 1]]
+                sure = [(start - shift, other_start - other_shift), (end - SEED - shift, other_end - SEED - other_shift)]
+                place, equal, skipped = aligned(one, two, sure)
+                for first, last in alike_runs(equal, skipped):
+                    share = equal[first:last].mean()
+                    # Passages beside the chain have chains of their own.
+                    if last - first >= least and share >= 0.7 and first + shift < end and last + shift > start:
+                        ends = int(place[first]) + other_shift, int(place[last - 1]) + other_shift + 1
+                        rows.append((doc, other, first + shift, last + shift, *ends, share))
+            columns = list(zip(*rows, strict=True)) or [()] * 7
+            types = [pa.int64()] * 6 + [pa.float64()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [*CHAIN, "alike"])
 
     def around(start: str, end: str) -> Column:
         """The codes of a chain's words and of ``reach`` words on both sides."""
@@ -209,7 +280,7 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     both = one.join(codes, F.col("other_id") == F.col("id")).select(*CHAIN, "words", around("other_start", "other_end").alias("other_words"))
     schema = ", ".join(f"{name} long" for name in CHAIN) + ", alike double"
     with small_batches(documents.sparkSession):
-        return stored(both.mapInArrow(align, schema), "passages")
+        return stored(both.mapInArrow(align, schema).distinct(), "passages")
 
 
 def without_repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:

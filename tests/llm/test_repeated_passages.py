@@ -32,6 +32,15 @@ def test_planted_passages_are_found_and_cut_once(spark):
     assert cut[6].split() == texts[6].split()[:90] + texts[6].split()[150:]
 
 
+def test_own_words_between_two_passages_stay(spark):
+    rng = random.Random(8)
+    one, two = words(rng, 100), words(rng, 100)
+    texts = [" ".join([*one, *words(rng, n), *two]) for n in (80, 80, 200, 0)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.start, r.end, r.other_start) for r in repeated_passages(documents).collect())
+    assert found == [(1, 0, 100, 0), (1, 180, 280, 180), (2, 0, 100, 0), (2, 300, 400, 180), (3, 0, 100, 0), (3, 100, 200, 180)]
+
+
 def test_chains_follow_both_orders():
     x, y = np.array([0, 10, 20, 30, 400, 410]), np.array([500, 10, 20, 30, 50, 60])
     assert sorted(c for c in chains(x, y) if c[0] != c[1]) == [(1, 3), (4, 5)]

@@ -2,7 +2,8 @@
 
 Documents are sampled at seeds, runs of ``SEED`` words whose code is the smallest of ``WINDOW``
 neighbouring ones, so equal passages of ``SEED + WINDOW - 1`` words share one. Each seed's occurrences are matched
-with its first one only. The matches of two documents are chained in order. The words in and around each chain are
+with its first one only. The matches of two documents are chained in order, and chains of two seeds or more count.
+The words in and around each chain are
 aligned, and every run of them that stays alike is a passage by itself.
 """
 
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from millrace.llm.tables import if_small, small_batches, stored
 from millrace.llm.words import Words, column_bytes, find_words, word_blocks
 
-SEED = 10
-WINDOW = 16
+SEED = 5
+WINDOW = 8
 #: Words between two matches at which going on costs as much as a match gains.
 GAP = 40
 #: What an equal word gains and a different one costs: passages gain from 70 percent equal words on.
@@ -220,8 +221,9 @@ def chained(matches: DataFrame) -> DataFrame:
             ends = [*cuts.tolist(), own.shape[1]] if batch is None else cuts.tolist()
             rows = []
             for a, b in zip([0, *ends[:-1]], ends, strict=True) if ends else ():
-                for first, last in chains(own[2, a:b], own[3, a:b]) if b > a else ():
-                    rows.append((own[0, a], own[1, a], own[2, a + first], own[2, a + last] + SEED, own[3, a + first], own[3, a + last] + SEED))
+                for first, last in chains(own[2, a:b], own[3, a:b]) if b > a + 1 else ():
+                    if last > first:
+                        rows.append((own[0, a], own[1, a], own[2, a + first], own[2, a + last] + SEED, own[3, a + first], own[3, a + last] + SEED))
             rest = own[:, ends[-1] :] if ends else own
             table = np.array(rows, np.int64).reshape(-1, 6)
             yield pa.record_batch({name: pa.array(table[:, i]) for i, name in enumerate(CHAIN)})

@@ -41,6 +41,21 @@ def test_own_words_between_two_passages_stay(spark):
     assert found == [(1, 0, 100, 0), (1, 180, 280, 180), (2, 0, 100, 0), (2, 300, 400, 180), (3, 0, 100, 0), (3, 100, 200, 180)]
 
 
+def test_passages_with_a_tenth_of_their_words_replaced(spark):
+    rng = random.Random(21)
+    texts = []
+    for _ in range(100):
+        passage = words(rng, 60)
+        texts.append(" ".join([*words(rng, 40), *passage, *words(rng, 40)]))
+        for at in rng.sample(range(2, 58), 6):
+            passage[at] = "other"
+        texts.append(" ".join([*words(rng, 70), *passage, *words(rng, 40)]))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.other_id for r in repeated_passages(documents).collect()}
+    assert all(i == other + 1 for i, other in found.items())
+    assert len(found) >= 97
+
+
 def test_chains_follow_both_orders():
     x, y = np.array([0, 10, 20, 30, 400, 410]), np.array([500, 10, 20, 30, 50, 60])
     assert sorted(c for c in chains(x, y) if c[0] != c[1]) == [(1, 3), (4, 5)]

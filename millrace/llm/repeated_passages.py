@@ -2,8 +2,8 @@
 
 Documents are sampled at seeds, runs of ``SEED`` words whose code is the smallest of ``WINDOW``
 neighbouring ones, so equal passages of ``SEED + WINDOW - 1`` words share one. Each seed's occurrences are matched
-with its first one only. The matches of two documents are chained in order, and chains of two seeds or more count.
-The words in and around each chain are
+with its first one, and so are those of each two neighbouring seeds, which lead to the first document that holds
+both. The matches of two documents are chained in order, and chains of two seeds or more count. The words in and around each chain are
 aligned, and every run of them that stays alike is a passage by itself.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.tables import if_small, small_batches, stored
-from millrace.llm.words import Words, column_bytes, find_words, word_blocks
+from millrace.llm.words import Words, column_bytes, find_words, mix, word_blocks
 
 SEED = 5
 WINDOW = 8
@@ -61,6 +61,14 @@ def seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[chosen], chosen - words.first[text[chosen]], codes[chosen]
 
 
+def with_neighbours(text: np.ndarray, place: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds with even codes, and each two neighbouring ones of a text as one with an odd code."""
+    two = np.flatnonzero(text[1:] == text[:-1])
+    both = mix(code[two] * np.uint64(0x9E3779B97F4A7C15) + code[two + 1])
+    codes = np.concatenate([code & ~np.uint64(1), both | np.uint64(1)])
+    return np.concatenate([text, text[two]]), np.concatenate([place, place[two]]), codes
+
+
 def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     """Chains of matches that move forward in both documents: indices of first and last match.
 
@@ -192,12 +200,13 @@ def word_codes(documents: DataFrame) -> DataFrame:
 
 
 def matched_seeds(documents: DataFrame) -> DataFrame:
-    """Each seed that occurred before: doc_id, place, and the same of its first occurrence."""
+    """Each seed or two neighbouring ones that occurred before: doc_id, place, the same of the first occurrence, and
+    the number of seeds."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, words in word_blocks(batch.column(1)):
-                text, place, code = seeds(words)
+                text, place, code = with_neighbours(*seeds(words))
                 ids = batch.column(0).slice(at).take(pa.array(text))
                 yield pa.record_batch({"code": pa.array(code.view(np.int64)), "doc_id": ids, "place": pa.array(place, pa.int32())})
 
@@ -206,7 +215,11 @@ def matched_seeds(documents: DataFrame) -> DataFrame:
     firsts = rows.groupBy("code").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
     firsts = stored(firsts.where("first.doc_id < last").select("code", "first"), "first-seeds")
     return rows.join(firsts, "code").where("doc_id > first.doc_id").select(
-        "doc_id", "place", F.col("first.doc_id").alias("other_id"), F.col("first.place").alias("other_place")
+        "doc_id",
+        "place",
+        F.col("first.doc_id").alias("other_id"),
+        F.col("first.place").alias("other_place"),
+        F.expr("1 + (code & 1)").alias("seeds"),
     )
 
 
@@ -214,22 +227,26 @@ def chained(matches: DataFrame) -> DataFrame:
     """Chains of matched seeds: doc_id, other_id, and the word ranges they span in both."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((4, 0), np.int64)
+        rest = np.zeros((5, 0), np.int64)
         for batch in chain_iterators(batches, [None]):
             own = rest if batch is None else np.hstack([rest, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])])
+            # A seed that matches both alone and with its neighbour counts once, with both.
+            own = own[:, np.append((own[:4, 1:] != own[:4, :-1]).any(0), True)[: own.shape[1]]]
             cuts = np.flatnonzero((own[:2, 1:] != own[:2, :-1]).any(0)) + 1
             ends = [*cuts.tolist(), own.shape[1]] if batch is None else cuts.tolist()
             rows = []
             for a, b in zip([0, *ends[:-1]], ends, strict=True) if ends else ():
-                for first, last in chains(own[2, a:b], own[3, a:b]) if b > a + 1 else ():
-                    if last > first:
+                if b == a or b == a + 1 and own[4, a] == 1:
+                    continue
+                for first, last in chains(own[2, a:b], own[3, a:b]):
+                    if last > first or own[4, a + first] > 1:
                         rows.append((own[0, a], own[1, a], own[2, a + first], own[2, a + last] + SEED, own[3, a + first], own[3, a + last] + SEED))
             rest = own[:, ends[-1] :] if ends else own
             table = np.array(rows, np.int64).reshape(-1, 6)
             yield pa.record_batch({name: pa.array(table[:, i]) for i, name in enumerate(CHAIN)})
 
-    order = ["doc_id", "other_id", "place", "other_place"]
-    dealt = matches.select("doc_id", "other_id", "place", "other_place").repartition("doc_id", "other_id").sortWithinPartitions(*order)
+    order = ["doc_id", "other_id", "place", "other_place", "seeds"]
+    dealt = matches.select(*order).repartition("doc_id", "other_id").sortWithinPartitions(*order)
     return dealt.mapInArrow(chain, ", ".join(f"{name} long" for name in CHAIN))
 
 

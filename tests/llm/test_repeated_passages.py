@@ -56,6 +56,17 @@ def test_passages_with_a_tenth_of_their_words_replaced(spark):
     assert len(found) >= 97
 
 
+def test_passage_whose_halves_first_stand_elsewhere(spark):
+    rng = random.Random(4)
+    texts = []
+    for _ in range(60):
+        one, two = words(rng, 30), words(rng, 30)
+        texts += [" ".join([*words(rng, 20), *part, *words(rng, 20)]) for part in (one, two, one + two, one + two)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.other_id, r.start, r.end) for r in repeated_passages(documents).collect()}
+    assert found == {(i + 3, i + 2, 20, 80) for i in range(0, len(texts), 4)}
+
+
 def test_chains_follow_both_orders():
     x, y = np.array([0, 10, 20, 30, 400, 410]), np.array([500, 10, 20, 30, 50, 60])
     assert sorted(c for c in chains(x, y) if c[0] != c[1]) == [(1, 3), (4, 5)]

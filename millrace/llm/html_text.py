@@ -2,7 +2,8 @@
 
 A page is parsed into a tree. Paragraphs give points for length and commas to the elements
 around them, discounted by the share of text inside links; the best container is kept with its
-siblings, without the parts whose element, class or id says that they are not the article.
+siblings, without the parts that are not the article by their element, or by their class or id
+and their points.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ DROPPED = frozenset(
     "applet aside audio button canvas datalist dialog embed footer form frame head header iframe input map math menu nav "
     "noscript object script select style svg template textarea title video".split()
 )
-#: Words in a class, id or role that mark other parts of a page.
+#: Words in a class, id or role that suggest other parts of a page.
 DROPPED_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising adsense adslot sponsor sponsored sponsors promo promos promotion "
     "promoted banner banners sidebar sidebars aside rail menu menus nav navbar navigation navi breadcrumb breadcrumbs "
@@ -40,6 +41,8 @@ DROPPED_NAMES = frozenset(
 )
 #: First words that turn a name around, as in "has-sidebar".
 ABOUT_OTHERS = frozenset("has have with no without is not".split())
+#: Points that the paragraphs of an element with such a name need on average: those of some 300 characters.
+NAMED_POINTS = 4
 WHOLE_PAGE = frozenset(["#page", "html", "body", "main"])
 #: Elements whose start closes an open element of the given kinds, up to the nearest limit.
 CLOSES = {
@@ -57,16 +60,17 @@ HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 class Element:
     """An element of a page: its children are elements and strings."""
 
-    __slots__ = ("tag", "dropped", "parent", "children", "points", "length", "linked")
+    __slots__ = ("tag", "dropped", "parent", "children", "points", "length", "linked", "named", "total", "paragraphs")
 
-    def __init__(self, tag: str, dropped: bool, parent: Element | None):
-        self.tag, self.dropped, self.parent = tag, dropped, parent
+    def __init__(self, tag: str, dropped: bool, parent: Element | None, named: bool = False):
+        self.tag, self.dropped, self.parent, self.named = tag, dropped, parent, named
+        self.total, self.paragraphs = 0.0, 0
         self.children: list[Element | str] = []
         self.points, self.length, self.linked = 0.0, 0, 0
 
 
 def is_dropped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether an element is by its kind or naming not part of an article."""
+    """Whether an element is by its kind or style not part of an article."""
     if tag in DROPPED:
         return True
     if tag in WHOLE_PAGE:
@@ -76,6 +80,14 @@ def is_dropped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
             return True
         if name == "style" and value and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
             return True
+    return False
+
+
+def is_named(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's naming suggests that it is not part of an article."""
+    if tag in WHOLE_PAGE:
+        return False
+    for name, value in attrs:
         if name in ("class", "id", "role") and value:
             for one in value.split():
                 words = NAME_WORD.findall(HUMP.sub("-", one).lower())
@@ -111,7 +123,7 @@ class TreeBuilder(HTMLParser):
             self.close_to(("p",), ("table", "td", "th", "button", "object"))
         if tag in CLOSES:
             self.close_to(*CLOSES[tag])
-        node = Element(tag, is_dropped(tag, attrs), self.at)
+        node = Element(tag, is_dropped(tag, attrs), self.at, is_named(tag, attrs))
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -144,9 +156,12 @@ def walk(root: Element) -> Iterator[tuple[Element | str, bool]]:
 
 
 def score(root: Element) -> list[Element]:
-    """Give every element its points, text length and length inside links; return those with points."""
+    """Give every element its points, text length and length inside links, and number and points of all paragraphs in it.
+
+    Returns the elements with points.
+    """
     scored: dict[int, Element] = {}
-    text: list[list[int]] = []
+    text: list[list[float]] = []
     links = 0
     for node, leaving in walk(root):
         if isinstance(node, str):
@@ -157,24 +172,54 @@ def score(root: Element) -> list[Element]:
                 text[-1][2] += words.count(",") + words.count("、") + words.count("，")
         elif not leaving:
             links += node.tag == "a"
-            text.append([0, 0, 0])
+            node.points = 0.0
+            text.append([0, 0, 0, 0, 0])
         else:
             links -= node.tag == "a"
-            node.length, node.linked, commas = text.pop()
-            if text:
-                for i, x in enumerate((node.length, node.linked, commas)):
-                    text[-1][i] += x
+            node.length, node.linked, commas, node.total, node.paragraphs = text.pop()
             loose = node.tag == "div" and not any(isinstance(c, Element) and c.tag in BLOCK for c in node.children)
             if node.length and (node.tag in PARAGRAPH or loose):
                 points = (1 + commas + min(node.length / 100, 3)) * (1 - node.linked / node.length)
+                node.total += points
+                node.paragraphs += 1
                 share, above = 1.0, node.parent
                 while above and share > 0.2:
                     above.points += points * share
                     scored[id(above)] = above
                     share, above = share / 2, above.parent
+            if text:
+                for i, x in enumerate((node.length, node.linked, commas, node.total, node.paragraphs)):
+                    text[-1][i] += x
     return list(scored.values())
 
 
+def drop_named(root: Element) -> bool:
+    """Mark elements as dropped whose name and points both speak against them; whether there are any.
+
+    Those around an article or main element without such a name stay, and those with most of the page's points, unless
+    they stand beside such an element.
+    """
+    named, holders = [], set()
+    for node, leaving in walk(root):
+        if isinstance(node, Element) and not leaving:
+            if node.named:
+                named.append(node)
+            elif node.tag in ("article", "main"):
+                above = node.parent
+                while above and id(above) not in holders:
+                    holders.add(id(above))
+                    above = above.parent
+    for node in named:
+        good = node.total >= NAMED_POINTS * max(node.paragraphs, 1)
+        if not good and 2 * node.total > root.total:
+            above = node
+            while above.parent and above.tag not in ("article", "main"):
+                above = above.parent
+            good = not holders or above.parent is not None
+        node.dropped = id(node) not in holders and not good
+    return any(node.dropped for node in named)
+
+
 def main_part(root: Element) -> Element:
     """The element that holds the article: the best container with its siblings.
 
@@ -182,6 +227,8 @@ def main_part(root: Element) -> Element:
     Siblings whose text is mostly links are marked as dropped.
     """
     scored = score(root)
+    if drop_named(root):
+        scored = score(root)
     if not scored:
         return root
     best = max(scored, key=lambda e: e.points * (1 - e.linked / max(e.length, 1)))

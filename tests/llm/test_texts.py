@@ -25,6 +25,22 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+LONG = "A paragraph of the article, which goes on for a while, names its reasons, and then comes to an end."
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class=content-sidebar-wrap><article><p>{0}</article></div>",
+        "<div class=main-with-sidebar><div><p>{0}<p>{0}</div></div><div><p>{0}</div>",
+        "<article class=comments-open><p>{0}</article>",
+        "<article><p>{0}<p>{0}<section id=related-work><p>{0}</section></article>",
+    ],
+)
+def test_names_alone_drop_no_article(html):
+    assert main_text(html.format(LONG)) == " ".join([LONG] * html.count("{0}"))
+
+
 def test_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "<p>é</p>", "v")], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, "", 0), (2, "é", 1)]

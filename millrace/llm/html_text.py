@@ -2,7 +2,7 @@
 
 A page is parsed into a tree. Paragraphs give points for length and commas to the elements
 around them, discounted by the share of text inside links; the best container is kept with its
-siblings, without the parts that are not the article by their element, or by their class or id
+siblings and others as good, without the parts that are not the article by their element, or by their class or id
 and their points.
 """
 
@@ -220,8 +220,23 @@ def drop_named(root: Element) -> bool:
     return any(node.dropped for node in named)
 
 
+def around(best: Element, scored: list[Element]) -> Element:
+    """The lowest element that holds the best container and all others with at least half its points."""
+    path, above = {}, best
+    while above:
+        path[id(above)] = len(path)
+        above = above.parent
+    top = best
+    for other in scored:
+        if id(other) not in path and 2 * other.points * (1 - other.linked / max(other.length, 1)) >= best.points:
+            while id(other) not in path:
+                other = other.parent
+            top = max(top, other, key=lambda e: path[id(e)])
+    return top
+
+
 def main_part(root: Element) -> Element:
-    """The element that holds the article: the best container with its siblings.
+    """The element that holds the article: the best container with its siblings, or with others as good.
 
     A best container inside an article element (or else a main element) stands for all of it.
     Siblings whose text is mostly links are marked as dropped.
@@ -238,14 +253,17 @@ def main_part(root: Element) -> Element:
         above = above.parent
     if "article" in marked or "main" in marked:
         return marked.get("article") or marked["main"]
-    while best.tag in PART_OF_TEXT and best.parent:
-        best = best.parent
-    if best.tag in WHOLE_PAGE:
-        return best
-    for child in best.parent.children:
+    top = around(best, scored)
+    while top.tag in PART_OF_TEXT and top.parent:
+        top = top.parent
+    if top is best and top.tag not in WHOLE_PAGE:
+        top = top.parent
+    elif top is best:
+        return top
+    for child in top.children:
         if isinstance(child, Element) and child.linked > child.length / 2:
             child.dropped = True
-    return best.parent
+    return top
 
 
 def main_text(html: str) -> str:

@@ -41,6 +41,12 @@ def test_names_alone_drop_no_article(html):
     assert main_text(html.format(LONG)) == " ".join([LONG] * html.count("{0}"))
 
 
+def test_all_equal_sections_are_kept():
+    section = f"<section><div><p>{LONG}</p></div></section>"
+    html = f"<body><div><a href=x>Elsewhere</a></div><div class=content>{section * 3}</div></body>"
+    assert main_text(html) == " ".join([LONG] * 3)
+
+
 def test_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "<p>é</p>", "v")], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, "", 0), (2, "é", 1)]

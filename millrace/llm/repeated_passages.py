@@ -274,7 +274,14 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
             table, rows = np.stack([batch[name].to_numpy() for name in CHAIN], 1), []
             (a, a_at), (b, b_at) = (column_bytes(batch[name]) for name in ("words", "other_words"))
             a, b, a_at, b_at = a.view(np.uint32), b.view(np.uint32), a_at // 4, b_at // 4
-            for i, (doc, other, start, end, other_start, other_end) in enumerate(table.tolist()):
+            # A passage has so many words that the other side holds too, in whatever order.
+            one, two = (
+                np.repeat(np.arange(len(at) - 1, dtype=np.uint64) << np.uint64(32), np.diff(at)) | codes for codes, at in ((a, a_at), (b, b_at))
+            )
+            held = np.concatenate([[0], np.cumsum(np.isin(one, two))])
+            enough = 10 * np.diff(held[a_at]) >= 7 * least
+            for i in np.flatnonzero(enough).tolist():
+                doc, other, start, end, other_start, other_end = table[i].tolist()
                 # From places in the documents to places in the words at hand.
                 shift, other_shift = max(start - reach, 0), max(other_start - reach, 0)
                 one, two = a[a_at[i] : a_at[i + 1]], b[b_at[i] : b_at[i + 1]]

@@ -11,7 +11,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_bpe, exact_search, hnsw, html_text, language_model, mixing, near_duplicates, repeated_passages, token_files, toxicity
+from millrace.llm import (
+    byte_bpe,
+    exact_search,
+    hnsw,
+    html_text,
+    language_model,
+    line_cleaning,
+    merkle,
+    mixing,
+    near_duplicates,
+    repeated_passages,
+    token_files,
+    toxicity,
+    whitening,
+)
+from millrace.llm.tables import stored
+from millrace.llm.vectors import usable_vectors
 from millrace.session import scratch_path
 
 
@@ -96,3 +112,41 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def passages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return repeated_passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def document_line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures of every document, and whether it stays after cleaning its lines."""
+    return line_cleaning.line_quality(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_clean_words"
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against texts of which a fifth lost their capitals."""
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    found = F.when(F.expr(f"{remainder(5)} = 0"), lowered).otherwise(F.col("text"))
+    proofs = merkle.manifest(table(spark, folder, "documents"), found)
+    return proofs.withColumn("way", F.sha2(merkle.proof_text(F.col("way")), 256)).withColumnRenamed("way", "proof_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 32 whitened components of every vector, one row each.
+
+    Vectors that are null, empty, or hold null or non-finite entries are left out. A deviation that a
+    long can't hold is null.
+    """
+    usable, rows, dimension = usable_vectors(table(spark, folder, "embeddings"), "vec_id", "embedding")
+    vectors = stored(usable.select("id", whitening.quantised(F.col("vector"), 64, 1_000_000).alias("vector")), "quantised")
+    model = whitening.fit(vectors, rows, dimension, 32)
+    shares = F.array(*(F.lit(float(v / model.total)) for v in model.variances)).cast("array<double>")
+    error = whitening.identity_error(vectors, model)
+    whole = whitening.whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return whole.select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.lit(rows).cast("long").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"),
+        "whitened",
+        F.get(shares, "at").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

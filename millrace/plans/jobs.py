@@ -7,6 +7,7 @@ after an error.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from millrace.plans import inputs, queries
 from millrace.sinks import tables as table_sinks
 from millrace.sinks.text import delimited_line, write_delimited, write_lines, write_routed
 from millrace.sources import corpus as corpus_src
-from millrace.sources import keyvalue
+from millrace.sources import keyvalue, textfiles
+from millrace.sources.storage import list_files
 from millrace.sources.tables import read_table
 
 # ---------------------------------------------------------------- text
@@ -189,6 +191,16 @@ def bloom_dividend_closes_job(
 # ---------------------------------------------------------------- loading
 
 
+def text_folder_load_job(spark: SparkSession, folder: str, table: str, loaded_at: datetime | None = None) -> None:
+    """Load the text files below ``folder`` into the landing table at ``table``, as of ``loaded_at`` (default: now).
+
+    The line jobs read the table when it lies in their folder under one of their names, such as
+    ``log_lines.parquet``. Loading a file again replaces its earlier lines.
+    """
+    names = spark.createDataFrame([(name,) for name, _ in list_files(folder)], "file_name string")
+    table_sinks.land_lines(textfiles.folder_lines(spark, folder), names, table, loaded_at or datetime.now(timezone.utc))
+
+
 def county_shard_ingest_job(spark: SparkSession, tables_dir: str, dest: str) -> None:
     """Land the county shards; a redelivered shard replaces only its own folder."""
     table_sinks.land_shards(read_table(spark, tables_dir, "county_lines"), dest)

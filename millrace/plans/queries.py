@@ -14,6 +14,7 @@ from millrace.operators import aggregates, bloom, joins, layout, series, text
 from millrace.plans import inputs
 from millrace.session import scratch_path
 from millrace.sources import corpus as corpus_src
+from millrace.sources import textfiles
 from millrace.sources.records import key_values
 from millrace.sources.tables import read_table
 
@@ -25,6 +26,11 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.word_count(inputs.corpus_documents(spark, tables_dir), "text")
 
 
+def text_folder_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the corpus files with its file and byte offset: ``file_name, offset, line``."""
+    return textfiles.table_lines(read_table(spark, tables_dir, "corpus_files"))
+
+
 def grep_count(spark: SparkSession, tables_dir: str, needle: str = "ten") -> DataFrame:
     """Occurrences of every corpus token holding ``needle`` (backslash escapes a space)."""
     docs = inputs.corpus_documents(spark, tables_dir).where(F.col("text").contains(needle))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from millrace.session import checkpoint_dir
+from millrace.session import checkpoint_dir, staged
 
 KEY_BUCKETS = 16
 
@@ -49,6 +51,24 @@ def read_landed(spark: SparkSession, dest: str) -> DataFrame:
     return spark.read.schema("source_file string, offset long, line string").parquet(dest).select("source_file", "offset", "line")
 
 
+def land_lines(lines: DataFrame, files: DataFrame, table: str, loaded_at: datetime) -> None:
+    """Add the lines (file_name, offset, line) of one load to a landing table that the line jobs read.
+
+    ``files`` names all files of the load (file_name), also those without lines. Each load has a folder of its own. It is
+    written first; then earlier loads that hold lines of the same files are rewritten without them. In
+    between the latest ``loaded_at`` decides, as everywhere, so a run that stops halfway can simply be repeated.
+    """
+    spark, load = lines.sparkSession, f"load-{uuid.uuid4().hex}"
+    rows = lines.select("file_name", "offset", "line", F.lit(loaded_at).alias("loaded_at"))
+    rows.write.parquet(f"{table}/load={load}")
+    landed = spark.read.parquet(table)
+    stale = landed.where(F.col("load") != load).join(files, "file_name", "left_semi").select("load").distinct()
+    for row in stale.collect():
+        folder = f"{table}/load={row['load']}"
+        kept = staged(spark.read.parquet(folder).join(files, "file_name", "left_anti"), "landed-lines")
+        kept.select(*rows.columns).write.mode("overwrite").parquet(folder)
+
+
 def declare_stocks_table(spark: SparkSession, name: str = "stocks", location: str | None = None) -> None:
     """Declare the nine-column comma-delimited stocks table if it does not exist."""
     loc = f" LOCATION '{location}'" if location else ""

@@ -12,8 +12,10 @@ from pyspark.sql.window import Window
 
 from millrace.functions.splitting import with_split
 from millrace.functions.terms import STOPWORDS, explode_once, kept_terms, space_tokens, text_lines
+from millrace.operators.search import in_ranges, posting_blocks, whole_lists
 from millrace.sources.records import tag_pairs, with_log_tokens
 
+
 def word_count(texts: DataFrame, text_col: str = "line") -> DataFrame:
     """Count tokens between spaces and line ends, keeping case and punctuation.
 
@@ -122,14 +124,11 @@ def inverted_index_pairs(tag_lines: DataFrame) -> DataFrame:
 def inverted_index(tag_lines: DataFrame) -> DataFrame:
     """Per term, the comma-joined item ids carrying it, sorted by code point, repeats kept.
 
-    The postings of one term form one output row, so a very common term's list is built
-    by one task; ``inverted_index_pairs`` is the form without that limit.
+    Each list is put together from sorted blocks of bounded size; ``inverted_index_pairs`` has no row per term.
     """
-    return (
-        tag_pairs(tag_lines)
-        .groupBy("term")
-        .agg(F.array_join(F.sort_array(F.collect_list("item_id")), ",").alias("postings"))
-    )
+    pairs = tag_pairs(tag_lines).withColumnRenamed("item_id", "doc")
+    lists = whole_lists(posting_blocks(in_ranges(pairs, ["doc", "term"])))
+    return lists.select("term", F.array_join("docs", ",").alias("postings"))
 
 
 def tag_counts(tag_lines: DataFrame) -> DataFrame:
@@ -228,16 +227,19 @@ def top_terms(scores: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def scored_blocks(docs: DataFrame, total_docs: int, **kw) -> DataFrame:
+    """The search index of the documents: each term's TF-IDF scores in blocks (see ``search.posting_blocks``)."""
+    placed = in_ranges(docs, ["doc"]).withColumn("doc", F.struct("range", "doc"))
+    scores = score_tf_idf(term_frequencies(placed, **kw), total_docs)
+    return posting_blocks(scores.select("term", "doc.range", "doc.doc", "tf_idf"), F.col("tf_idf"))
+
+
 def corpus_inverted_index(docs: DataFrame, **kw) -> DataFrame:
     """Per term the sorted distinct documents holding it and their number.
 
     Returns ``term string, docs array<string>, df bigint``.
     """
-    pairs = (
-        document_terms(docs, **kw)
-        .select("doc", explode_once(F.array_distinct("terms")).alias("term"))
-        .where(F.col("term").isNotNull())
-    )
-    return pairs.groupBy("term").agg(
-        F.sort_array(F.collect_list("doc")).alias("docs"), F.count(F.lit(1)).alias("df")
-    )
+    placed = in_ranges(docs, ["doc"]).withColumn("doc", F.struct("range", "doc"))
+    terms = document_terms(placed, **kw).select("doc", explode_once(F.array_distinct("terms")).alias("term"))
+    blocks = posting_blocks(terms.where(F.col("term").isNotNull()).select("term", "doc.range", "doc.doc"))
+    return whole_lists(blocks).select("term", "docs", F.size("docs").cast("bigint").alias("df"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from millrace.functions.formatting import score_text
-from millrace.operators import bloom, joins, layout, series, text
+from millrace.operators import bloom, joins, layout, search, series, text
 from millrace.plans import inputs, queries
 from millrace.sinks import tables as table_sinks
 from millrace.sinks.text import delimited_line, write_delimited, write_lines, write_routed
@@ -50,6 +50,18 @@ def inverted_index_job(spark: SparkSession, tables_dir: str, out: str) -> None:
     write_delimited(queries.inverted_index(spark, tables_dir), out)
 
 
+def search_index_job(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """The search index of the corpus, sorted by term so that a search reads few row groups."""
+    docs = inputs.corpus_documents(spark, tables_dir)
+    blocks = text.scored_blocks(docs, docs.count())
+    layout.total_order(blocks, ["term", "range"], None).write.mode("overwrite").parquet(out)
+
+
+def corpus_search_job(spark: SparkSession, index: str, query: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents of a written index that match ``query`` best: ``rank, doc, score, matched_terms``."""
+    return search.search(spark.read.parquet(index), queries.query_terms(spark, query), k)
+
+
 # ---------------------------------------------------------------- counties
 
 

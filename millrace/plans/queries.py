@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.formatting import score_text
-from millrace.operators import aggregates, bloom, joins, layout, series, text
+from millrace.functions.terms import kept_terms
+from millrace.operators import aggregates, bloom, joins, layout, search, series, text
 from millrace.plans import inputs
-from millrace.session import scratch_path
+from millrace.session import scratch_path, staged
 from millrace.sources import corpus as corpus_src
 from millrace.sources import textfiles
 from millrace.sources.records import key_values
@@ -68,6 +69,21 @@ def corpus_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.corpus_inverted_index(inputs.corpus_documents(spark, tables_dir))
 
 
+def query_terms(spark: SparkSession, query: str) -> list[str]:
+    """The distinct terms of a search phrase, by the rules for documents."""
+    return spark.range(1).select(F.array_distinct(kept_terms(F.lit(query)))).first()[0]
+
+
+def corpus_search(spark: SparkSession, tables_dir: str, query: str = "Not all more", k: int = 10) -> DataFrame:
+    """The ``k`` corpus documents that match ``query`` best by TF-IDF: ``rank, doc, score, matched_terms``.
+
+    Only the query's terms are indexed here; ``jobs.search_index_job`` writes the index of all terms once for many searches.
+    """
+    docs, terms = inputs.corpus_documents(spark, tables_dir), query_terms(spark, query)
+    blocks = text.scored_blocks(docs, docs.count()).where(F.col("term").isin(terms))
+    return search.search(staged(blocks, "search-blocks"), terms, k)
+
+
 def corpus_pack(spark: SparkSession, tables_dir: str, folder: str = "corpus/000/") -> DataFrame:
     """The files directly in ``folder``: ``filename, contents``."""
     return corpus_src.folder_files(read_table(spark, tables_dir, "corpus_files"), folder)

@@ -1,11 +1,10 @@
 """Bloom filters over key columns, built and probed with Spark expressions.
 
-A filter is a one-row DataFrame ``filter_id, bits, hashes, words array<bigint>``: bit ``p``
-is bit ``p % 64`` of word ``p / 64``. Building explodes each key's ``hashes`` positions,
-ORs them per 64-bit word with a partial ``bit_or`` aggregation (per-task partial filters
-merged by bitwise or), and densifies the words into one array. Probing looks every
-position up in that array, which each task receives through a broadcast join whose size
-is fixed by ``bits``.
+A filter is cut into parts of at most ``PART_BITS`` bits, and a hash of the key chooses the part. So a filter
+of any size is a table of small rows ``filter_id, part, bits, hashes, words array<bigint>`` (``bits`` and ``hashes`` are those of
+the whole filter; bit ``p`` of a part is bit ``p % 64`` of word ``p / 64``), and probing is an ordinary join on the number of the part:
+Spark broadcasts a small filter and shuffles rows to the parts of a large one. Building merges per-task partial filters by
+bitwise or.
 """
 
 from __future__ import annotations
@@ -15,9 +14,18 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest filter shipped to every task, in bits (32 MiB); beyond it an exact semi-join
-# is cheaper than a filter that cannot be broadcast.
-MAX_BROADCAST_BITS = 1 << 28
+PART_BITS = 1 << 20
+
+
+def parts_of(bits: int) -> tuple[int, int]:
+    """The number of parts of a filter, and the bits of each."""
+    parts = math.ceil(bits / PART_BITS)
+    return parts, math.ceil(bits / parts)
+
+
+def part_of(keys: list[Column], parts: int) -> Column:
+    """The part that holds a key, by a hash that none of its positions uses."""
+    return F.pmod(F.xxhash64(*keys, F.lit(-1)), F.lit(parts).cast("bigint"))
 
 
 def positions(keys: list[Column], bits: int, hashes: int) -> Column:
@@ -49,29 +57,21 @@ def build_bloom(
     """Build a filter of ``bits`` bits and ``hashes`` hash functions over ``keys``."""
     if bits < 1 or hashes < 1:
         raise ValueError("bits and hashes must be positive")
-    n_words = (bits + 63) // 64
-    pos = F.explode(positions([F.col(k) for k in keys], bits, hashes)).alias("p")
-    words = (
-        keys_df.select(pos)
-        .select(
-            (F.col("p") / 64).cast("int").alias("word"),
-            F.expr("shiftleft(1L, cast(p % 64 as int))").alias("mask"),
-        )
-        .groupBy("word")
-        .agg(F.bit_or("mask").alias("bits"))
+    parts, part_bits = parts_of(bits)
+    key = [F.col(k) for k in keys]
+    placed = keys_df.select(part_of(key, parts).alias("part"), F.explode(positions(key, part_bits, hashes)).alias("p"))
+    masks = placed.select("part", F.expr("p div 64").alias("word"), F.expr("shiftleft(1L, cast(p % 64 as int))").alias("mask"))
+    n_words = math.ceil(part_bits / 64)
+    empty = spark.range(parts * n_words).select(
+        F.expr(f"id div {n_words}").alias("part"), F.expr(f"id % {n_words}").alias("word"), F.lit(0).cast("bigint").alias("mask")
     )
-    dense = (
-        spark.range(n_words)
-        .select(F.col("id").cast("int").alias("word"))
-        .join(words, "word", "left")
-        .select(F.struct("word", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits")).alias("w"))
-        .agg(F.sort_array(F.collect_list("w")).alias("ws"))
-    )
-    return dense.select(
+    words = masks.unionByName(empty).groupBy("part", "word").agg(F.bit_or("mask").alias("mask"))
+    return words.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("word", "mask")))["mask"].alias("words")).select(
         F.lit(filter_id).alias("filter_id"),
+        "part",
         F.lit(bits).cast("bigint").alias("bits"),
         F.lit(hashes).cast("int").alias("hashes"),
-        F.transform("ws", lambda w: w["bits"]).alias("words"),
+        "words",
     )
 
 
@@ -93,21 +93,12 @@ def bloom_probe(
     hashes: int,
     filter_id: str = "bloom",
 ) -> DataFrame:
-    """Rows of ``df`` whose key may be in ``bloom``: an approximate semi-join.
+    """Rows of ``df`` whose key may be in filter ``filter_id`` of ``bloom``: an approximate semi-join.
 
-    Every row looks up filter ``filter_id`` by id through a broadcast hash join; the
-    filter's size is ``bits / 8`` bytes, bounded by ``MAX_BROADCAST_BITS``.
+    ``bits`` and ``hashes`` are those the filter was built with.
     """
-    if bits > MAX_BROADCAST_BITS:
-        raise ValueError("filter too large to broadcast; use an exact semi-join")
-    f = F.broadcast(
-        bloom.where(F.col("filter_id") == filter_id).select(
-            F.col("filter_id").alias("_fid"), F.col("words").alias("_words")
-        )
-    )
-    return (
-        df.withColumn("_fid", F.lit(filter_id))
-        .join(f, "_fid")
-        .where(might_contain(F.col("_words"), [F.col(k) for k in keys], bits, hashes))
-        .drop("_fid", "_words")
-    )
+    parts, part_bits = parts_of(bits)
+    key = [F.col(k) for k in keys]
+    own = bloom.where(F.col("filter_id") == filter_id).select(F.col("part").alias("_part"), F.col("words").alias("_words"))
+    found = (part_of(key, parts) == F.col("_part")) & might_contain(F.col("_words"), key, part_bits, hashes)
+    return df.join(own, found).drop("_part", "_words")

@@ -5,18 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.bloom import (
-    MAX_BROADCAST_BITS,
-    bits_for,
-    bloom_probe,
-    build_bloom,
-)
+from millrace.operators.bloom import bits_for, bloom_probe, build_bloom
 from millrace.operators.series import filter_symbol
-from millrace.sources.landed import bounded_broadcast
 
 KEYS = ["symbol", "date"]
-# Largest dividend side shipped whole to every task of a join.
-MAX_BROADCAST_DIVIDENDS = 5_000_000
 
 
 def latest_dividends(divs: DataFrame) -> DataFrame:
@@ -28,13 +20,9 @@ def latest_dividends(divs: DataFrame) -> DataFrame:
 def join_dividends(bars: DataFrame, divs: DataFrame, symbol: str | None = None) -> DataFrame:
     """Bars joined to the last delivered dividend of the same (symbol, date).
 
-    The deduplicated dividend side is broadcast once a count proves it small, so the
-    bars are never shuffled; past the bound the join shuffles both sides by key.
     Returns ``symbol, date, dividend, close``.
     """
-    d = bounded_broadcast(
-        latest_dividends(filter_symbol(divs, symbol)), MAX_BROADCAST_DIVIDENDS
-    )
+    d = latest_dividends(filter_symbol(divs, symbol))
     return (
         filter_symbol(bars, symbol)
         .select("symbol", "date", "close")
@@ -65,23 +53,19 @@ def bloom_candidates(
 ) -> DataFrame:
     """Bars whose (symbol, date) may be a dividend key, through a Bloom filter.
 
-    Every true match survives; false positives stay near ``(1 - e^(-k n / m))^k``. When
-    the filter would be too large to broadcast, the exact semi-join (which has no false
-    positives) replaces it. Returns ``symbol, date, close``.
+    Every true match survives; false positives stay near ``(1 - e^(-k n / m))^k``.
+    Returns ``symbol, date, close``.
     """
     keys = dividend_keys(divs, symbol)
     m = filter_bits(keys, symbol, bits)
     probe_side = filter_symbol(bars, symbol).select("symbol", "date", "close")
-    if m > MAX_BROADCAST_BITS:
-        return probe_side.join(keys, KEYS, "left_semi")
     bloom = build_bloom(spark, keys, KEYS, m, hashes)
     return bloom_probe(probe_side, bloom, KEYS, m, hashes)
 
 
 def exact_recheck(candidates: DataFrame, divs: DataFrame, symbol: str | None = None) -> DataFrame:
     """Keep candidates whose (symbol, date) really is a dividend key (semi-join)."""
-    keys = bounded_broadcast(dividend_keys(divs, symbol), MAX_BROADCAST_DIVIDENDS)
-    return candidates.join(keys, KEYS, "left_semi")
+    return candidates.join(dividend_keys(divs, symbol), KEYS, "left_semi")
 
 
 def dividend_day_closes(

@@ -38,3 +38,17 @@ def test_saturated_filter_still_gives_exact_closes(spark, small_tables):
     )
     assert sorted(map(tuple, exact.collect())) == sorted(map(tuple, direct.collect()))
     assert exact.where(F.col("close").isNull()).count() == 0
+
+
+def test_filters_of_any_size_take_the_same_way(spark, monkeypatch):
+    keys = spark.range(3000).select(F.concat(F.lit("S"), "id").alias("symbol"), F.lit("2026-01-01").alias("date"))
+    rows = keys.union(spark.range(3000, 9000).select(F.concat(F.lit("S"), "id"), F.lit("2026-01-01")))
+    for part_bits in (1 << 20, 1000, 64):
+        monkeypatch.setattr(bloom, "PART_BITS", part_bits)
+        built = bloom.build_bloom(spark, keys, joins.KEYS, 30_000, 7).cache()
+        assert built.count() == bloom.parts_of(30_000)[0] >= 30_000 / part_bits
+        found = bloom.bloom_probe(rows, built, joins.KEYS, 30_000, 7)
+        assert "NestedLoop" not in found._jdf.queryExecution().toString() and "Cartesian" not in found._jdf.queryExecution().toString()
+        assert found.join(keys, joins.KEYS, "left_semi").count() == 3000
+        # Parts of 64 bits fill unevenly, which costs more false positives.
+        assert found.count() - 3000 < (6000 * 0.05 if part_bits > 64 else 6000 * 0.3)

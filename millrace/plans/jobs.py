@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from millrace.functions.formatting import score_text
-from millrace.operators import bloom, joins, layout, search, series, text
+from millrace.operators import bloom, events, joins, layout, search, series, text
 from millrace.plans import inputs, queries
 from millrace.sinks import tables as table_sinks
 from millrace.sinks.text import delimited_line, write_delimited, write_lines, write_routed
@@ -45,6 +45,13 @@ def log_search_job(spark: SparkSession, tables_dir: str, out: str, needle: str =
     write_lines(lines, out, compression="snappy")
 
 
+def log_events_load_job(spark: SparkSession, tables_dir: str, out: str, strays_out: str) -> None:
+    """Log events to a Parquet table at ``out``, and lines that belong to no event to ``strays_out``."""
+    lines = queries.opened_log_lines(spark, tables_dir)
+    table_sinks.write_table_parquet(events.log_events(lines), out)
+    table_sinks.write_table_parquet(events.stray_lines(lines), strays_out)
+
+
 def inverted_index_job(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Tag index as ``term<TAB>postings`` lines."""
     write_delimited(queries.inverted_index(spark, tables_dir), out)

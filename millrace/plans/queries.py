@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.formatting import score_text
 from millrace.functions.terms import kept_terms
-from millrace.operators import aggregates, bloom, joins, layout, search, series, text
+from millrace.functions.validation import is_iso_date
+from millrace.operators import aggregates, bloom, events, joins, layout, returns, search, series, text
 from millrace.plans import inputs
 from millrace.session import scratch_path, staged
 from millrace.sources import corpus as corpus_src
@@ -149,6 +150,21 @@ def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.lines_per_token_pair(_log_lines(spark, tables_dir), 0, 3, ("day", "level"))
 
 
+def opened_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current log lines, each with the event it belongs to; written once, since events and strays both read it."""
+    return staged(events.with_open_event(events.classify_log_lines(_log_lines(spark, tables_dir))), "log-lines")
+
+
+def log_events_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed log events with their stack traces as ``detail``."""
+    return events.log_events(opened_log_lines(spark, tables_dir))
+
+
+def log_error_patterns(spark: SparkSession, tables_dir: str, level: str = "ERROR") -> DataFrame:
+    """Events of one level by component and message pattern, with count, hosts, and first and last time."""
+    return events.error_patterns(events.classify_log_lines(_log_lines(spark, tables_dir)).where("kind = 'event'"), level)
+
+
 # ---------------------------------------------------------------- tags
 
 
@@ -484,3 +500,19 @@ def bloom_dividend_closes(
 def dividend_closes_workflow(spark: SparkSession, tables_dir: str, symbol: str | None = None) -> DataFrame:
     """The rows of the two-action workflow: a 2-hash filter, then probe and exact check."""
     return bloom_dividend_closes(spark, tables_dir, symbol, hashes=2)
+
+
+def _bars_and_dividends(spark, tables_dir):
+    keyed = keyed_price_import(spark, tables_dir).select("symbol", "date", F.col("p.close").alias("close"))
+    paid = inputs.dividend_rows(spark, tables_dir).where(is_iso_date(F.col("date")))
+    return keyed, joins.latest_dividends(paid)
+
+
+def annual_total_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each share returned per calendar year, price change and dividends together."""
+    return returns.annual_total_return(*_bars_and_dividends(spark, tables_dir))
+
+
+def dividend_reinvestment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How one share of each symbol grows when every dividend buys more of it."""
+    return returns.dividend_reinvestment(*_bars_and_dividends(spark, tables_dir))

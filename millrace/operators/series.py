@@ -7,9 +7,10 @@ symbol's days; the many symbols keep the work parallel.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,41 +59,27 @@ def dividend_changes(df: DataFrame, epsilon: float = 1e-6) -> DataFrame:
 
     Rows are ordered by date, then loaded_at, then offset. A row is emitted when
     ``|dividend - baseline| > epsilon`` and then becomes the baseline, so small steps
-    accumulate until they pass the threshold. The fold runs inside the JVM with
-    ``aggregate`` over each symbol's sorted rows. Returns ``symbol, date, change, direction``.
+    accumulate until they pass the threshold. Each task walks its sorted rows and holds only the symbol's
+    baseline. Returns ``symbol, date, change, direction``.
     """
-    row = F.struct(
-        F.col("date").alias("date"),
-        F.col("loaded_at").alias("loaded_at"),
-        F.col("offset").alias("offset"),
-        F.col("file_name").alias("file_name"),
-        F.col("dividend").alias("dividend"),
-    )
-    out_type = "array<struct<date:string,change:double>>"
-    init = F.struct(F.lit(0.0).alias("base"), F.array().cast(out_type).alias("out"))
-
-    def step(acc, x):
-        change = x["dividend"] - acc["base"]
-        emitted = F.struct(x["date"].alias("date"), change.alias("change"))
-        return F.when(
-            F.abs(change) > F.lit(epsilon),
-            F.struct(
-                x["dividend"].alias("base"),
-                F.concat(acc["out"], F.array(emitted)).alias("out"),
-            ),
-        ).otherwise(acc)
-
-    folded = df.groupBy("symbol").agg(
-        F.aggregate(F.sort_array(F.collect_list(row)), init, step, lambda acc: acc["out"]).alias(
-            "changes"
-        )
-    )
-    return folded.select("symbol", F.explode("changes").alias("c")).select(
-        "symbol",
-        F.col("c.date").alias("date"),
-        F.col("c.change").alias("change"),
-        _direction(F.col("c.change")),
-    )
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, base = None, 0.0
+        for batch in batches:
+            places, changes = [], []
+            for place, (symbol, dividend) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
+                if symbol != current:
+                    current, base = symbol, 0.0
+                if abs(dividend - base) > epsilon:
+                    places.append(place)
+                    changes.append(dividend - base)
+                    base = dividend
+            emitted = batch.take(pa.array(places, pa.int64()))
+            yield pa.record_batch({"symbol": emitted.column(0), "date": emitted.column(1), "change": pa.array(changes, pa.float64())})
+
+    ordered = df.repartition("symbol").sortWithinPartitions("symbol", "date", "loaded_at", "offset", "file_name")
+    changes = ordered.select("symbol", "date", "dividend").mapInArrow(walk, "symbol string, date string, change double")
+    return changes.withColumn("direction", _direction(F.col("change")))
 
 
 def dividend_changes_lag(df: DataFrame, epsilon: float = 1e-6) -> DataFrame:

@@ -9,13 +9,15 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from millrace.functions.formatting import score_text
+from millrace.functions.terms import decode_utf8
 from millrace.operators import bloom, events, joins, layout, search, series, text
 from millrace.plans import inputs, queries
+from millrace.session import staged
 from millrace.sinks import tables as table_sinks
 from millrace.sinks.text import delimited_line, write_delimited, write_lines, write_routed
 from millrace.sources import corpus as corpus_src
@@ -101,6 +103,27 @@ def population_total_order_job(spark: SparkSession, tables_dir: str, out: str, p
     write_lines(totals.select(delimited_line(["place", "total"]).alias("value")), out)
 
 
+def population_range_load_job(spark: SparkSession, tables_dir: str, out: str, loaded_at: datetime | None = None) -> None:
+    """Write the place totals of one load, or of all, into place-name ranges that every load shares.
+
+    The first run saves the ranges' split points in ``<out>/split_points``; later ones read them. A load's rows
+    go to ``<out>/loads/load=<time>``, sorted by place in one folder per range, and replace only that load.
+    """
+    totals = staged(queries.load_totals(spark, tables_dir), "load-totals")
+    saved = os.path.join(out, "split_points")
+    if not table_sinks.exists(spark, saved):
+        points = queries.first_load_points(totals)
+        spark.createDataFrame(list(enumerate(points, 1)), "boundary int, key string").coalesce(1).write.parquet(saved)
+    points = [row["key"] for row in spark.read.parquet(saved).orderBy("boundary").collect()]
+    ranged = totals.withColumn("range_id", layout.range_of(F.col("place"), points))
+    loads = [loaded_at] if loaded_at else [row[0] for row in totals.select("loaded_at").distinct().collect()]
+    for load in loads:
+        own = layout.total_order(ranged.where(F.col("loaded_at") == F.lit(load)), ["range_id", "place"], None)
+        own.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("range_id").parquet(
+            os.path.join(out, "loads", f"load={load:%Y%m%dT%H%M%S.%f}")
+        )
+
+
 def price_bars_load_job(spark: SparkSession, tables_dir: str, out: str, rejects_out: str) -> None:
     """Typed bars to a Parquet table at ``out`` and rejected lines to ``rejects_out``."""
     classified = inputs.price_lines(spark, tables_dir)
@@ -232,7 +255,7 @@ def stocks_table_load_job(spark: SparkSession, tables_dir: str, name: str = "sto
 
 def keyed_price_import_job(spark: SparkSession, tables_dir: str, table_path: str) -> None:
     """Upsert the current bars into the keyed price table at ``table_path``."""
-    table_sinks.upsert_keyed(spark, queries.keyed_price_import(spark, tables_dir), table_path, ["symbol", "date"])
+    table_sinks.upsert_keyed(spark, queries.delivered_bars(inputs.bars(spark, tables_dir)), table_path, ["symbol", "date"])
 
 
 def keyed_max_close_job(spark: SparkSession, table_path: str) -> DataFrame:
@@ -241,45 +264,55 @@ def keyed_max_close_job(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def corpus_pack_job(spark: SparkSession, tables_dir: str, folder: str, out: str) -> None:
-    """Pack the files directly in ``folder`` into one deflate-compressed container."""
-    corpus_src.write_container(queries.corpus_pack(spark, tables_dir, folder), out)
+    """Pack the files directly in ``folder`` into one deflate-compressed Avro container."""
+    corpus_src.write_containers(queries.corpus_pack(spark, tables_dir, folder), out, 1)
+
+
+def corpus_archive_job(spark: SparkSession, tables_dir: str, out: str, containers: int | None = None) -> None:
+    """Pack all corpus files into Avro containers below ``out``, replacing the earlier archive."""
+    corpus_src.write_containers(corpus_src.all_files(read_table(spark, tables_dir, "corpus_files")), out, containers)
 
 
 def packed_corpus_tf_idf_job(
     spark: SparkSession, tables_dir: str, folder: str, work_dir: str, total_docs: int | None = None
 ) -> None:
-    """Pack ``folder``, read the container back and run the three scoring stages.
-
-    Each stage writes deflate-compressed SequenceFiles under ``work_dir``: term counts
-    keyed ``term|doc``, then counts with document totals, then ``term|doc`` -> score text.
-    """
+    """Pack ``folder``, read the container back and score its files (see ``score_documents``)."""
     container = os.path.join(work_dir, "container")
     corpus_pack_job(spark, tables_dir, folder, container)
-    packed = corpus_src.read_container(spark, container)
-    docs = packed.select(F.col("filename").alias("doc"), F.make_valid_utf8(F.col("contents").cast("string")).alias("text"))
-    n = docs.count() if total_docs is None else total_docs
-    key = F.concat_ws("|", "term", "doc")
+    packed = corpus_src.read_containers(spark, container)
+    score_documents(packed.select(F.col("filename").alias("doc"), decode_utf8(F.col("contents")).alias("text")), work_dir, total_docs)
+
 
-    counts = text.term_counts(docs)
-    stage1 = os.path.join(work_dir, "stage1_counts")
-    keyvalue.write_sequence_file(counts.select(key.alias("k"), F.col("n").cast("string").alias("v")), stage1, ["k"], "v", keyvalue.DEFLATE)
-    back = keyvalue.read_sequence_file(spark, stage1, ["k"], "v", "string")
+def tf_idf_job(spark: SparkSession, tables_dir: str, work_dir: str, total_docs: int | None = None) -> None:
+    """Score the whole corpus (see ``score_documents``)."""
+    score_documents(inputs.corpus_documents(spark, tables_dir), work_dir, total_docs)
+
+
+def _term_and_doc() -> list[Column]:
+    """A term holds no ``|``, so the first one ends it."""
     parts = F.split("k", "\\|", 2)
-    counts = back.select(parts.getItem(0).alias("term"), parts.getItem(1).alias("doc"), F.col("v").cast("bigint").alias("n"))
+    return [parts.getItem(0).alias("term"), parts.getItem(1).alias("doc")]
 
-    freqs = counts.withColumn("doc_total", F.sum("n").over(Window.partitionBy("doc")))
-    stage2 = os.path.join(work_dir, "stage2_totals")
-    keyvalue.write_sequence_file(
-        freqs.select(key.alias("k"), F.concat_ws(",", "n", "doc_total").alias("v")), stage2, ["k"], "v", keyvalue.DEFLATE
-    )
-    back2 = keyvalue.read_sequence_file(spark, stage2, ["k"], "v", "string")
-    p2, v2 = F.split("k", "\\|", 2), F.split("v", ",")
-    freqs = back2.select(
-        p2.getItem(0).alias("term"), p2.getItem(1).alias("doc"),
-        v2.getItem(0).cast("bigint").alias("n"), v2.getItem(1).cast("bigint").alias("doc_total"),
-    )
-    scores = text.score_tf_idf(freqs, n)
-    stage3 = os.path.join(work_dir, "stage3_scores")
-    keyvalue.write_sequence_file(
-        scores.select(key.alias("k"), score_text(F.col("tf_idf")).alias("v")), stage3, ["k"], "v", keyvalue.DEFLATE
-    )
+
+def score_documents(docs: DataFrame, work_dir: str, total_docs: int | None = None) -> None:
+    """Score documents (doc, text) by TF-IDF in three stages, each reading what the one before wrote.
+
+    The stages write deflate-compressed SequenceFiles keyed ``term|doc`` below ``work_dir``, replacing those of earlier runs:
+    ``stage1_counts`` with term counts, ``stage2_totals`` with ``count,total of the document``, ``stage3_scores`` with the score as text.
+    """
+    spark = docs.sparkSession
+    n = docs.count() if total_docs is None else total_docs
+    key = F.concat_ws("|", "term", "doc").alias("k")
+
+    def stage(name: str, rows: DataFrame, value: Column) -> DataFrame:
+        path = os.path.join(work_dir, name)
+        keyvalue.write_sequence_file(rows.select(key, value.alias("v")), path, ["k"], "v", keyvalue.DEFLATE)
+        return keyvalue.read_sequence_file(spark, path, ["k"], "v", "string")
+
+    written = stage("stage1_counts", text.term_counts(docs), F.col("n").cast("string"))
+    counts = written.select(*_term_and_doc(), F.col("v").cast("bigint").alias("n"))
+    totals = counts.withColumn("doc_total", F.sum("n").over(Window.partitionBy("doc")))
+    written = stage("stage2_totals", totals, F.concat_ws(",", "n", "doc_total"))
+    values = F.split("v", ",")
+    freqs = written.select(*_term_and_doc(), values[0].cast("bigint").alias("n"), values[1].cast("bigint").alias("doc_total"))
+    stage("stage3_scores", text.score_tf_idf(freqs, n), score_text(F.col("tf_idf")))

@@ -90,6 +90,13 @@ def corpus_pack(spark: SparkSession, tables_dir: str, folder: str = "corpus/000/
     return corpus_src.folder_files(read_table(spark, tables_dir, "corpus_files"), folder)
 
 
+def corpus_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All corpus files as read back from the Avro containers they were packed into: ``filename, contents``."""
+    archive = scratch_path(spark, "corpus-archive")
+    corpus_src.write_containers(corpus_src.all_files(read_table(spark, tables_dir, "corpus_files")), archive)
+    return corpus_src.read_containers(spark, archive)
+
+
 def packed_corpus_tf_idf(
     spark: SparkSession,
     tables_dir: str,
@@ -102,8 +109,8 @@ def packed_corpus_tf_idf(
     ``term, doc, tf_idf, score_text``.
     """
     container = scratch_path(spark, "corpus-container")
-    corpus_src.write_container(corpus_pack(spark, tables_dir, folder), container)
-    packed = corpus_src.read_container(spark, container)
+    corpus_src.write_containers(corpus_pack(spark, tables_dir, folder), container, 1)
+    packed = corpus_src.read_containers(spark, container)
     docs = packed.select(
         F.col("filename").alias("doc"),
         F.make_valid_utf8(F.col("contents").cast("string")).alias("text"),
@@ -272,6 +279,24 @@ def population_sample_boundaries(
     return layout.sample_boundaries(keys, "place", partitions, fraction)
 
 
+def load_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population per place of each load, which is all current files that landed together: ``loaded_at, place, total``."""
+    counted = inputs.population_lines(spark, tables_dir).where(F.col("status") == "counted")
+    return aggregates.group_sum(counted, ["loaded_at", "place"], "population")
+
+
+def first_load_points(totals: DataFrame, partitions: int = 5) -> list[str]:
+    """Split points of place names from a sample of the earliest load's places."""
+    first = totals.agg(F.min("loaded_at")).first()[0]
+    return layout.split_points(totals.where(F.col("loaded_at") == F.lit(first)), "place", partitions)
+
+
+def population_range_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place totals of each load with the range that the first load's split points give them."""
+    totals = load_totals(spark, tables_dir)
+    return totals.withColumn("range_id", layout.range_of(F.col("place"), first_load_points(totals)))
+
+
 def population_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population lines split at the first tab: ``file_name, offset, key, value``."""
     return key_values(inputs.lines(spark, tables_dir, "population_lines"))
@@ -352,10 +377,10 @@ def close_series_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.ordered_series(closing_prices_prepare(spark, tables_dir), "symbol", "date", ("close",))
 
 
-def keyed_bars(bars: DataFrame) -> DataFrame:
-    """One current bar per (symbol, date): latest loaded_at, then offset, then file_name.
+def delivered_bars(bars: DataFrame) -> DataFrame:
+    """One current bar per (symbol, date) and where it came from: the latest loaded_at, then offset, then file_name.
 
-    Returns ``symbol, date, p struct<high, low, close, vol>`` with doubles.
+    Returns ``symbol, date, p struct<high, low, close, vol>, delivery struct<loaded_at, offset, file_name>``.
     """
     p = F.struct(
         F.col("high").alias("high"),
@@ -364,12 +389,12 @@ def keyed_bars(bars: DataFrame) -> DataFrame:
         F.col("volume").cast("double").alias("vol"),
     )
     order = F.struct("loaded_at", "offset", "file_name")
-    return bars.groupBy("symbol", "date").agg(F.max_by(p, order).alias("p"))
+    return bars.groupBy("symbol", "date").agg(F.max_by(p, order).alias("p"), F.max(order).alias("delivery"))
 
 
 def keyed_price_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed price table: one current bar per (symbol, date), prices in family ``p``."""
-    return keyed_bars(inputs.bars(spark, tables_dir))
+    return delivered_bars(inputs.bars(spark, tables_dir)).drop("delivery")
 
 
 def max_close_keyed(keyed: DataFrame) -> DataFrame:

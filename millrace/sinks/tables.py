@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from millrace.session import checkpoint_dir, staged
 
 KEY_BUCKETS = 16
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -97,31 +96,24 @@ def upsert_keyed(
 ) -> None:
     """Merge ``updates`` into the keyed Parquet table at ``path``.
 
+    Rows have a column ``delivery`` that tells where they came from, and for each key the row with the greatest one
+    stays, so that an old delivery changes nothing, whenever it is applied.
+
     The table is partitioned into ``buckets`` hash buckets of the key, and each bucket
-    file is sorted by key. Only buckets that receive updates are read, merged (updates
-    replace rows with the same key, new keys are added) and rewritten through dynamic
+    file is sorted by key. Only buckets that receive updates are read, merged and rewritten through dynamic
     partition overwrite; the merged buckets are first checkpointed in the shared
     checkpoint folder, because a job cannot overwrite the files it is reading.
-    Re-applying the same updates leaves the table unchanged.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    new = updates.withColumn("bucket", bucket).withColumn("_rank", F.lit(1))
-    if _exists(spark, path):
-        touched = new.select("bucket").distinct()
-        old = (
-            spark.read.parquet(path)
-            .join(F.broadcast(touched), "bucket", "left_semi")
-            .withColumn("_rank", F.lit(0))
-        )
-        both = old.unionByName(new)
-        w = Window.partitionBy(*keys).orderBy(F.col("_rank").desc())
-        merged = both.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
-    else:
-        merged = new
+    merged = updates.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+    if exists(spark, path):
+        touched = merged.select("bucket").distinct()
+        old = spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
+        latest = F.max_by(F.struct(*merged.columns), "delivery")
+        merged = old.unionByName(merged).groupBy(*keys).agg(latest.alias("row")).select("row.*")
     checkpoint_dir(spark)
-    staged = merged.drop("_rank").checkpoint(eager=True)
+    staged_rows = merged.checkpoint(eager=True)
     (
-        staged.repartition(buckets, "bucket")
+        staged_rows.repartition(buckets, "bucket")
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -131,14 +123,10 @@ def upsert_keyed(
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """A keyed table written by ``upsert_keyed``, without its bucket column."""
-    return spark.read.parquet(path).drop("bucket")
+    """A keyed table written by ``upsert_keyed``, without the columns that keep it."""
+    return spark.read.parquet(path).drop("bucket", "delivery")
 
 
 def write_table_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as a Parquet table at ``path``, replacing the previous load."""
     df.write.mode("overwrite").parquet(path)
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)

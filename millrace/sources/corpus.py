@@ -1,14 +1,14 @@
-"""The small-file corpus: selecting one folder's files and packing them into a container.
-
-The container is one ORC file compressed with zlib (deflate) holding ``filename string,
-contents binary`` records; Spark reads it back with the same types and bytes.
-"""
+"""The small-file corpus: selecting one folder's files, and packing files into Avro containers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sinks.runs import last_run, next_run
+from millrace.sources.avro import PackedFiles
+from millrace.sources.storage import TASK_BYTES
+
 
 def folder_files(corpus: DataFrame, folder: str, path_col: str = "path") -> DataFrame:
     """Files directly inside ``folder`` (a prefix ending in '/'), not in its subfolders.
@@ -24,20 +24,23 @@ def folder_files(corpus: DataFrame, folder: str, path_col: str = "path") -> Data
     ).select(name.alias("filename"), "contents")
 
 
-def write_container(files: DataFrame, path: str) -> None:
-    """Write the records as one deflate-compressed ORC container, replacing ``path``.
+def all_files(corpus: DataFrame) -> DataFrame:
+    """Every file of the corpus under its whole path: ``filename string, contents binary``."""
+    return corpus.select(F.col("path").alias("filename"), "contents")
+
 
-    One folder's small files form one container, so a single task writes it.
+def write_containers(files: DataFrame, out: str, containers: int | None = None) -> None:
+    """Pack the records (filename, contents) into Avro containers below ``out``, replacing those of earlier runs.
+
+    ``containers`` is their number, by default one for each partition of ``files``. Null contents become empty.
     """
-    (
-        files.select("filename", "contents")
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("compression", "zlib")
-        .orc(path)
-    )
-
-
-def read_container(spark: SparkSession, path: str) -> DataFrame:
-    """Read a container written by ``write_container``: ``filename, contents``."""
-    return spark.read.orc(path).select("filename", "contents")
+    spark = files.sparkSession
+    spark.dataSource.register(PackedFiles)
+    dealt = files if containers is None else files.repartition(containers)
+    dealt.select("filename", "contents").write.format("packed_files").mode("append").save(next_run(spark, out))
+
+
+def read_containers(spark: SparkSession, out: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The records that the last finished ``write_containers`` packed: ``filename, contents``."""
+    spark.dataSource.register(PackedFiles)
+    return spark.read.format("packed_files").option("task_bytes", task_bytes).load(last_run(spark, out))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql.datasource import InputPartition
 
@@ -61,3 +62,10 @@ def open_file(folder: str, name: str) -> io.BufferedReader:
     """A file of a listed folder, open for reading at any place."""
     store, root = fs.FileSystem.from_uri(folder)
     return io.BufferedReader(store.open_input_file(f"{root.rstrip('/')}/{name}"), 1 << 20)
+
+
+def create_file(folder: str, name: str) -> pa.NativeFile:
+    """A new file in a folder, which is made if it doesn't exist."""
+    store, root = fs.FileSystem.from_uri(folder)
+    store.create_dir(root, recursive=True)
+    return store.open_output_stream(f"{root.rstrip('/')}/{name}")

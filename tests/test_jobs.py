@@ -2,11 +2,14 @@
 
 import glob
 import os
+from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from millrace.plans import jobs, queries, workflow
 from millrace.sinks import tables as table_sinks
+from millrace.sources import corpus, keyvalue
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -100,10 +103,18 @@ def test_container_round_trip(spark, small_tables, scratch):
     out = os.path.join(scratch, "pack")
     jobs.corpus_pack_job(spark, small_tables, "corpus/000/", out)
     assert len([p for p in part_files(out)]) == 1
-    back = spark.read.orc(out)
+    back = corpus.read_containers(spark, out)
     assert_same_rows(rows_of_spark(back), rows_of_spark(queries.corpus_pack(spark, small_tables)))
 
 
+def test_scoring_stages_replace_their_outputs(spark, small_tables, scratch):
+    for folder in ("corpus/001/", "corpus/000/"):
+        jobs.packed_corpus_tf_idf_job(spark, small_tables, folder, scratch)
+    stored = keyvalue.read_sequence_file(spark, os.path.join(scratch, "stage3_scores"), ["k"], "v", "string")
+    scores = queries.packed_corpus_tf_idf(spark, small_tables, "corpus/000/")
+    assert_same_rows(rows_of_spark(stored), rows_of_spark(scores.select(F.concat_ws("|", "term", "doc"), "score_text")))
+
+
 def test_shard_ingest_rerun_changes_nothing(spark, small_tables, scratch):
     dest = os.path.join(scratch, "landed")
     jobs.county_shard_ingest_job(spark, small_tables, dest)
@@ -142,3 +153,37 @@ def test_landed_shard_names_stay_text(spark, scratch):
     lines = spark.sql("select '007' file_name, 0L offset, 'a,b' line, timestamp'2026-01-01' loaded_at")
     table_sinks.land_shards(lines, dest)
     assert [tuple(r) for r in table_sinks.read_landed(spark, dest).collect()] == [("007", 0, "a,b")]
+
+
+def test_old_deliveries_change_nothing(spark, scratch):
+    schema = "symbol string, date string, p double, delivery struct<loaded_at:timestamp,offset:bigint,file_name:string>"
+    first, second = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    old = spark.createDataFrame([("A", "d1", 1.0, (first, 0, "f")), ("A", "d2", 1.0, (first, 9, "f"))], schema)
+    new = spark.createDataFrame([("A", "d1", 2.0, (second, 0, "f"))], schema)
+    for updates in (old, new, old, new, old):
+        table_sinks.upsert_keyed(spark, updates, os.path.join(scratch, "keyed"), ["symbol", "date"])
+    assert sorted(map(tuple, table_sinks.read_keyed(spark, os.path.join(scratch, "keyed")).collect())) == [("A", "d1", 2.0), ("A", "d2", 1.0)]
+
+
+def test_loads_share_their_place_ranges(spark, small_tables, scratch):
+    def stored():
+        rows = spark.read.parquet(os.path.join(scratch, "loads"))
+        return rows_of_spark(rows.select("loaded_at", "place", "total", "range_id"))
+
+    loads = sorted(row[0] for row in queries.load_totals(spark, small_tables).select("loaded_at").distinct().collect())
+    jobs.population_range_load_job(spark, small_tables, scratch, loads[-1])
+    points = rows_of_spark(spark.read.parquet(os.path.join(scratch, "split_points")))
+    jobs.population_range_load_job(spark, small_tables, scratch)
+    first = stored()
+    jobs.population_range_load_job(spark, small_tables, scratch, loads[0])
+    assert_same_rows(stored(), first)
+    assert points == rows_of_spark(spark.read.parquet(os.path.join(scratch, "split_points"))) and len(points) == 4
+    assert_same_rows(first, rows_of_spark(queries.population_range_loads(spark, small_tables)))
+
+    placed, total = {}, Counter()
+    for _, place, amount, range_id in first:
+        assert placed.setdefault(place, range_id) == range_id
+        total[place] += amount
+    ranges = [placed[place] for place in sorted(placed, key=str.encode)]
+    assert ranges == sorted(ranges) and set(ranges) == set(range(5))
+    assert_same_rows(list(total.items()), rows_of_spark(queries.population_total_order(spark, small_tables)))

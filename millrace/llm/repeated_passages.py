@@ -5,13 +5,18 @@ neighbouring ones, so equal passages of ``SEED + WINDOW - 1`` words share one. E
 with its first one, and so are those of each two neighbouring seeds, which lead to the first document that holds
 both. The matches of two documents are chained in order, and chains of two seeds or more count. The words in and around each chain are
 aligned, and every run of them that stays alike is a passage by itself.
+
+Seeds are many and most occur once, so they travel packed: a task sends those of many documents to buckets of codes, one row per
+bucket, and a bucket holds the seeds of some ``BUCKET_BYTES`` of text.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain as chain_iterators
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +38,15 @@ DROP = 8 * DIFFERENT
 ANCHOR = 4
 #: Words on both sides of a chain that are aligned with it, at least.
 REACH = 64
+#: Chains of two documents that are at most so many words apart on both sides are aligned together.
+NEAR = 256
+#: A found passage makes a chain inside it redundant, if it goes on for so many words: the next seed is no further.
+MARGIN = SEED + WINDOW
+BUCKET_BYTES = 8 << 20
+#: Seeds that a task packs at once.
+PACKED_SEEDS = 1 << 20
+#: Of more equal seeds in one pack, those of the first document go to the bucket, and the others are matched with it at once.
+EQUAL_SEEDS = 8
 
 
 def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -199,32 +213,132 @@ def word_codes(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(code, "id long, codes binary")
 
 
+class Seeds(NamedTuple):
+    """Parallel arrays: codes, documents and word places of seeds."""
+
+    code: np.ndarray
+    doc: np.ndarray
+    place: np.ndarray
+
+    def at(self, chosen: np.ndarray) -> Seeds:
+        return Seeds(*(values[chosen] for values in self))
+
+
+PACKED = "bucket long, codes binary, docs binary, places binary, firsts binary, first_places binary"
+MATCH = "doc_id long, place int, other_id long, other_place int, seeds int"
+
+
+def packed(bucket: int, own: Seeds, first: Seeds | None = None) -> dict:
+    """A row of ``PACKED``; with ``first``, seeds that are matched already."""
+    row = {"bucket": bucket, "codes": own.code.tobytes(), "docs": own.doc.tobytes(), "places": own.place.tobytes()}
+    return row | {"firsts": first and first.doc.tobytes(), "first_places": first and first.place.tobytes()}
+
+
+def runs_of(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal sorted codes starts, and its length."""
+    starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
+    return starts, np.diff(np.append(starts, len(codes)))
+
+
+def pack(own: Seeds, buckets: int) -> pa.RecordBatch:
+    """Seeds as one row for each bucket of codes.
+
+    A very common seed sends only its occurrences in the pack's first document that has it; those in others are matched with
+    that document here, so that no bucket grows with a common passage.
+    """
+    mixed = mix(own.code)
+    # Within a bucket 32 bits tell codes apart; the lowest says whether it is one seed or two.
+    short = (mixed >> np.uint64(32) & ~np.uint64(1) | own.code & np.uint64(1)).astype(np.uint32)
+    own, bucket = Seeds(short, own.doc, own.place), (mixed % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(mixed, kind="stable")
+    starts, sizes = runs_of(mixed[order])
+    rows, sent = [], np.ones(len(order), bool)
+    for start, size in zip(starts[sizes > EQUAL_SEEDS].tolist(), sizes[sizes > EQUAL_SEEDS].tolist(), strict=True):
+        same = order[start : start + size]
+        same = same[np.lexsort((own.place[same], own.doc[same]))]
+        later = same[own.doc[same] > own.doc[same[0]]]
+        sent[later] = False
+        if len(later):
+            rows.append(packed(-1 - int(mixed[same[0]] >> np.uint64(33)), own.at(later), own.at(np.full(len(later), same[0]))))
+    left = np.flatnonzero(sent)
+    left = left[np.argsort(bucket[left], kind="stable")]
+    starts, sizes = runs_of(bucket[left])
+    rows += [packed(int(bucket[left[start]]), own.at(left[start : start + size])) for start, size in zip(starts.tolist(), sizes.tolist(), strict=True)]
+    return pa.RecordBatch.from_pylist(rows, PACKED_TYPE)
+
+
+PACKED_TYPE = pa.schema([("bucket", pa.int64()), *((name, pa.binary()) for name in ("codes", "docs", "places", "firsts", "first_places"))])
+
+
+def match(rows: pa.Table) -> pa.Table:
+    """The seeds of one bucket that occurred in an earlier document, each with its first occurrence."""
+
+    def column(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+    own = Seeds(column("codes", np.uint32), column("docs", np.int64), column("places", np.int32))
+    if rows["firsts"][0].is_valid:
+        first, first_place = column("firsts", np.int64), column("first_places", np.int32)
+    else:
+        own = own.at(np.argsort(own.code, kind="stable"))
+        starts, sizes = runs_of(own.code)
+        own = own.at(np.repeat(sizes > 1, sizes))
+        starts, sizes = runs_of(own.code)
+        first = np.repeat(np.minimum.reduceat(own.doc, starts), sizes) if len(starts) else own.doc
+        place = np.where(own.doc == first, own.place, np.iinfo(np.int32).max)
+        first_place = np.repeat(np.minimum.reduceat(place, starts), sizes) if len(starts) else own.place
+        later = own.doc > first
+        own, first, first_place = own.at(later), first[later], first_place[later]
+    return pa.table(
+        {
+            "doc_id": own.doc,
+            "place": own.place,
+            "other_id": first,
+            "other_place": first_place,
+            "seeds": (1 + (own.code & np.uint32(1))).astype(np.int32),
+        }
+    )
+
+
 def matched_seeds(documents: DataFrame) -> DataFrame:
     """Each seed or two neighbouring ones that occurred before: doc_id, place, the same of the first occurrence, and
     the number of seeds."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = math.ceil(size / BUCKET_BYTES) or 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[Seeds] = []
         for batch in batches:
+            ids = batch.column(0).to_numpy()
             for at, words in word_blocks(batch.column(1)):
                 text, place, code = with_neighbours(*seeds(words))
-                ids = batch.column(0).slice(at).take(pa.array(text))
-                yield pa.record_batch({"code": pa.array(code.view(np.int64)), "doc_id": ids, "place": pa.array(place, pa.int32())})
-
-    rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "code long, doc_id long, place int")
-    rows = stored(rows, "seeds")
-    firsts = rows.groupBy("code").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    firsts = stored(firsts.where("first.doc_id < last").select("code", "first"), "first-seeds")
-    return rows.join(firsts, "code").where("doc_id > first.doc_id").select(
-        "doc_id",
-        "place",
-        F.col("first.doc_id").alias("other_id"),
-        F.col("first.place").alias("other_place"),
-        F.expr("1 + (code & 1)").alias("seeds"),
-    )
+                held.append(Seeds(code, ids[at + text], place.astype(np.int32)))
+                if sum(len(one.code) for one in held) >= PACKED_SEEDS:
+                    yield pack(Seeds(*map(np.concatenate, zip(*held, strict=True))), buckets)
+                    held = []
+        if held:
+            yield pack(Seeds(*map(np.concatenate, zip(*held, strict=True))), buckets)
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, PACKED)
+    return rows.groupBy("bucket").applyInArrow(match, MATCH)
+
+
+def together(found: list[tuple[int, ...]]) -> Iterator[list[tuple[int, ...]]]:
+    """Chains (start, end, other_start, other_end) of two documents in groups that lie near each other on both sides."""
+    group: list[tuple[int, ...]] = []
+    end = low = high = 0
+    for one in sorted(found):
+        if group and (one[0] > end + NEAR or one[2] > high + NEAR or one[3] < low - NEAR):
+            yield group
+            group = []
+        end, low, high = (max(end, one[1]), min(low, one[2]), max(high, one[3])) if group else one[1:]
+        group.append(one)
+    yield group
 
 
 def chained(matches: DataFrame) -> DataFrame:
-    """Chains of matched seeds: doc_id, other_id, and the word ranges they span in both."""
+    """Chains of matched seeds, those near each other in one row: doc_id, other_id, the word ranges they span in both, and
+    ``chains``, four longs for the ranges of each."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.zeros((5, 0), np.int64)
@@ -234,20 +348,27 @@ def chained(matches: DataFrame) -> DataFrame:
             own = own[:, np.append((own[:4, 1:] != own[:4, :-1]).any(0), True)[: own.shape[1]]]
             cuts = np.flatnonzero((own[:2, 1:] != own[:2, :-1]).any(0)) + 1
             ends = [*cuts.tolist(), own.shape[1]] if batch is None else cuts.tolist()
-            rows = []
+            rows, packs = [], []
             for a, b in zip([0, *ends[:-1]], ends, strict=True) if ends else ():
                 if b == a or b == a + 1 and own[4, a] == 1:
                     continue
-                for first, last in chains(own[2, a:b], own[3, a:b]):
-                    if last > first or own[4, a + first] > 1:
-                        rows.append((own[0, a], own[1, a], own[2, a + first], own[2, a + last] + SEED, own[3, a + first], own[3, a + last] + SEED))
+                found = [
+                    (own[2, a + first], own[2, a + last] + SEED, own[3, a + first], own[3, a + last] + SEED)
+                    for first, last in chains(own[2, a:b], own[3, a:b])
+                    if last > first or own[4, a + first] > 1
+                ]
+                for group in together(found) if found else ():
+                    ranges = np.array(group, np.int64)
+                    low, high = ranges.min(axis=0), ranges.max(axis=0)
+                    rows.append((own[0, a], own[1, a], low[0], high[1], low[2], high[3]))
+                    packs.append(ranges.tobytes())
             rest = own[:, ends[-1] :] if ends else own
             table = np.array(rows, np.int64).reshape(-1, 6)
-            yield pa.record_batch({name: pa.array(table[:, i]) for i, name in enumerate(CHAIN)})
+            yield pa.record_batch({name: pa.array(table[:, i]) for i, name in enumerate(CHAIN)} | {"chains": pa.array(packs, pa.binary())})
 
     order = ["doc_id", "other_id", "place", "other_place", "seeds"]
     dealt = matches.select(*order).repartition("doc_id", "other_id").sortWithinPartitions(*order)
-    return dealt.mapInArrow(chain, ", ".join(f"{name} long" for name in CHAIN))
+    return dealt.mapInArrow(chain, ", ".join(f"{name} long" for name in CHAIN) + ", chains binary")
 
 
 CHAIN = ("doc_id", "other_id", "start", "end", "other_start", "other_end")
@@ -279,20 +400,29 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
                 np.repeat(np.arange(len(at) - 1, dtype=np.uint64) << np.uint64(32), np.diff(at)) | codes for codes, at in ((a, a_at), (b, b_at))
             )
             held = np.concatenate([[0], np.cumsum(np.isin(one, two))])
-            enough = 10 * np.diff(held[a_at]) >= 7 * least
-            for i in np.flatnonzero(enough).tolist():
-                doc, other, start, end, other_start, other_end = table[i].tolist()
+            for i in np.flatnonzero(10 * np.diff(held[a_at]) >= 7 * least).tolist():
+                doc, other, low, _, other_low, _ = table[i].tolist()
                 # From places in the documents to places in the words at hand.
-                shift, other_shift = max(start - reach, 0), max(other_start - reach, 0)
-                one, two = a[a_at[i] : a_at[i + 1]], b[b_at[i] : b_at[i + 1]]
-                sure = [(start - shift, other_start - other_shift), (end - SEED - shift, other_end - SEED - other_shift)]
-                place, equal, skipped = aligned(one, two, sure)
-                for first, last in alike_runs(equal, skipped):
-                    share = equal[first:last].mean()
-                    # Passages beside the chain have chains of their own.
-                    if last - first >= least and share >= 0.7 and first + shift < end and last + shift > start:
-                        ends = int(place[first]) + other_shift, int(place[last - 1]) + other_shift + 1
-                        rows.append((doc, other, first + shift, last + shift, *ends, share))
+                shift, other_shift = max(low - reach, 0), max(other_low - reach, 0)
+                one, two, own_held = a[a_at[i] : a_at[i + 1]], b[b_at[i] : b_at[i + 1]], held[a_at[i] : a_at[i + 1] + 1]
+                found = np.zeros(len(one), bool)
+                ranges = np.frombuffer(batch["chains"][i].as_py(), np.int64).reshape(-1, 4)
+                for start, end, other_start, other_end in ranges[np.argsort(ranges[:, 0] - ranges[:, 1], kind="stable")].tolist():
+                    x, y = max(start - reach, 0), max(other_start - reach, 0)
+                    inside = slice(max(start - MARGIN - shift, 0), end + MARGIN - shift)
+                    if found[inside].all() or 10 * (own_held[min(end + reach - shift, len(one))] - own_held[x - shift]) < 7 * least:
+                        continue
+                    place, equal, skipped = aligned(
+                        one[x - shift : end + reach - shift],
+                        two[y - other_shift : other_end + reach - other_shift],
+                        [(start - x, other_start - y), (end - SEED - x, other_end - SEED - y)],
+                    )
+                    for first, last in alike_runs(equal, skipped):
+                        share = equal[first:last].mean()
+                        # Passages beside the chain have chains of their own.
+                        if last - first >= least and share >= 0.7 and first + x < end and last + x > start:
+                            rows.append((doc, other, first + x, last + x, int(place[first]) + y, int(place[last - 1]) + y + 1, share))
+                            found[first + x - shift : last + x - shift] = True
             columns = list(zip(*rows, strict=True)) or [()] * 7
             types = [pa.int64()] * 6 + [pa.float64()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [*CHAIN, "alike"])
@@ -302,8 +432,8 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
         first = f"greatest({start} - {reach}, 0)"
         return F.expr(f"substring(codes, int(4 * {first} + 1), int(4 * ({end} + {reach} - {first})))")
 
-    one = found.join(codes, F.col("doc_id") == F.col("id")).select(*CHAIN, around("start", "end").alias("words"))
-    both = one.join(codes, F.col("other_id") == F.col("id")).select(*CHAIN, "words", around("other_start", "other_end").alias("other_words"))
+    one = found.join(codes, F.col("doc_id") == F.col("id")).select(*CHAIN, "chains", around("start", "end").alias("words"))
+    both = one.join(codes, F.col("other_id") == F.col("id")).select(*CHAIN, "chains", "words", around("other_start", "other_end").alias("other_words"))
     schema = ", ".join(f"{name} long" for name in CHAIN) + ", alike double"
     with small_batches(documents.sparkSession):
         return stored(both.mapInArrow(align, schema).distinct(), "passages")
@@ -329,10 +459,13 @@ def without_repeated_passages(documents: DataFrame, least: int = 50) -> DataFram
                 for one in cuts:
                     kept[words.start[one["start"]] : words.end[one["end"] - 1]] = False
                 texts.append(data[kept].tobytes().decode())
-            yield pa.record_batch({"cut_id": batch.column(2), "cut_text": pa.array(texts, pa.string())})
+            yield pa.record_batch({"id": batch.column(2), "cut": pa.array(texts, pa.string())})
 
     rows = documents.select("text", F.col("doc_id").cast("long").alias("doc_id")).join(if_small(ranges), "doc_id")
     with small_batches(documents.sparkSession):
-        cut_texts = stored(rows.select("text", "cuts", "doc_id").mapInArrow(cut, "cut_id long, cut_text string"), "cut-texts")
-    joined = documents.join(cut_texts.dropDuplicates(["cut_id"]), F.col("doc_id") == F.col("cut_id"), "left")
-    return joined.withColumn("text", F.coalesce("cut_text", "text")).select(*(f"`{c}`" for c in documents.columns))
+        cut_texts = stored(rows.select("text", "cuts", "doc_id").mapInArrow(cut, "id long, cut string"), "cut-texts")
+    # The documents' own columns stay in a struct, whatever their names.
+    whole = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
+    joined = whole.join(cut_texts.dropDuplicates(["id"]), "id", "left")
+    own = {name: F.col(f"row.`{name}`") for name in documents.columns}
+    return joined.select(*((F.coalesce("cut", value) if name == "text" else value).alias(name) for name, value in own.items()))

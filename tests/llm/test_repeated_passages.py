@@ -32,6 +32,30 @@ def test_planted_passages_are_found_and_cut_once(spark):
     assert cut[6].split() == texts[6].split()[:90] + texts[6].split()[150:]
 
 
+def test_very_common_passages_and_other_columns(spark):
+    rng = random.Random(6)
+    shared = words(rng, 60)
+    rows = [(i, " ".join([*words(rng, 30), *shared, *words(rng, 30)]), i, "y") for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, id long, cut string")
+    found = repeated_passages(documents).collect()
+    assert {(r.doc_id, r.start, r.end) for r in found} == {(i, 30, 90) for i in range(1, 200)} and all(r.other_id < r.doc_id for r in found)
+    cut = without_repeated_passages(documents)
+    assert cut.columns == documents.columns
+    lengths = {r.doc_id: (len(r.text.split()), r.id, r.cut) for r in cut.collect()}
+    assert lengths == {i: (60 if i else 120, i, "y") for i in range(200)}
+
+
+def test_lines_repeated_many_times(spark):
+    rng = random.Random(7)
+    line = words(rng, 12)
+    texts = [" ".join([*words(rng, 40), *line * n, *words(rng, 40)]) for n in (300, 200)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    covered = np.zeros(40 + 12 * 200 + 40, bool)
+    for r in repeated_passages(documents).collect():
+        covered[r.start : r.end] = True
+    assert covered[40:-40].all() and not covered[:40].any() and not covered[-40:].any()
+
+
 def test_own_words_between_two_passages_stay(spark):
     rng = random.Random(8)
     one, two = words(rng, 100), words(rng, 100)

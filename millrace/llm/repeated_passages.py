@@ -150,6 +150,41 @@ def anchors(a: np.ndarray, b: np.ndarray, sure: list[tuple[int, int]]) -> np.nda
     return places[:, chosen[::-1]]
 
 
+def may_hold(held: np.ndarray, start: int, end: int, least: int) -> bool:
+    """Whether some ``least`` words or more that touch those from ``start`` to ``end`` could gain anything.
+
+    ``held`` tells which words the other side has at all, so no alignment gains more.
+    """
+    gains = np.append(0, np.cumsum(np.where(held, EQUAL, -DIFFERENT)))
+    best_after = np.maximum.accumulate(gains[::-1])[::-1]
+    ends = np.maximum(np.arange(end) + least, start + 1)
+    ends = ends[ends < len(gains)]
+    return bool((best_after[ends] > gains[: len(ends)]).any())
+
+
+def word_runs(codes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """A code for the ``ANCHOR`` words from each place on and the row they belong to."""
+    runs = row.astype(np.uint64)
+    for k in range(ANCHOR):
+        runs = mix(runs ^ np.append(codes[k:], np.zeros(min(k, len(codes)), codes.dtype)))
+    return runs
+
+
+def straight(a: np.ndarray, b: np.ndarray, shift: int, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """What ``aligned`` gives if word i of a can only stand beside word i + shift of b, and else None.
+
+    That is so if all runs of ``ANCHOR`` words that b has too, which start where ``shared`` says, are equal there.
+    """
+    place = np.arange(len(a)) + shift
+    equal = np.zeros(len(a), bool)
+    low, high = max(-shift, 0), min(len(b) - shift, len(a))
+    equal[low:high] = a[low:high] == b[low + shift : high + shift]
+    runs = equal[: len(a) - ANCHOR + 1].copy()
+    for k in range(1, ANCHOR):
+        runs &= equal[k : k + len(runs)]
+    return None if (shared[: len(runs)] > runs).any() else (place, equal, np.zeros(len(a), np.int64))
+
+
 def aligned(a: np.ndarray, b: np.ndarray, sure: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word of a its place in b, whether the two are equal, and how many words of b are skipped before it.
 
@@ -396,27 +431,31 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
             (a, a_at), (b, b_at) = (column_bytes(batch[name]) for name in ("words", "other_words"))
             a, b, a_at, b_at = a.view(np.uint32), b.view(np.uint32), a_at // 4, b_at // 4
             # A passage has so many words that the other side holds too, in whatever order.
-            one, two = (
-                np.repeat(np.arange(len(at) - 1, dtype=np.uint64) << np.uint64(32), np.diff(at)) | codes for codes, at in ((a, a_at), (b, b_at))
-            )
-            held = np.concatenate([[0], np.cumsum(np.isin(one, two))])
-            for i in np.flatnonzero(10 * np.diff(held[a_at]) >= 7 * least).tolist():
+            row, other_row = (np.repeat(np.arange(len(at) - 1, dtype=np.uint64), np.diff(at)) for at in (a_at, b_at))
+            held = np.isin(row << np.uint64(32) | a, other_row << np.uint64(32) | b)
+            enough = np.diff(np.append(0, np.cumsum(held))[a_at]) * 10 >= 7 * least
+            shared = np.isin(word_runs(a, row), word_runs(b, other_row))
+            for i in np.flatnonzero(enough).tolist():
                 doc, other, low, _, other_low, _ = table[i].tolist()
                 # From places in the documents to places in the words at hand.
                 shift, other_shift = max(low - reach, 0), max(other_low - reach, 0)
-                one, two, own_held = a[a_at[i] : a_at[i + 1]], b[b_at[i] : b_at[i + 1]], held[a_at[i] : a_at[i + 1] + 1]
+                one, two, own_held = a[a_at[i] : a_at[i + 1]], b[b_at[i] : b_at[i + 1]], held[a_at[i] : a_at[i + 1]]
                 found = np.zeros(len(one), bool)
                 ranges = np.frombuffer(batch["chains"][i].as_py(), np.int64).reshape(-1, 4)
                 for start, end, other_start, other_end in ranges[np.argsort(ranges[:, 0] - ranges[:, 1], kind="stable")].tolist():
                     x, y = max(start - reach, 0), max(other_start - reach, 0)
                     inside = slice(max(start - MARGIN - shift, 0), end + MARGIN - shift)
-                    if found[inside].all() or 10 * (own_held[min(end + reach - shift, len(one))] - own_held[x - shift]) < 7 * least:
+                    if found[inside].all() or not may_hold(own_held[x - shift : end + reach - shift], start - x, end - x, least):
+                        continue
+                    words, other_words = one[x - shift : end + reach - shift], two[y - other_shift : other_end + reach - other_shift]
+                    # The row's chains can lie far apart; the words around this one tell more.
+                    if len(two) > 2 * len(other_words) and not may_hold(np.isin(words, other_words), start - x, end - x, least):
                         continue
-                    place, equal, skipped = aligned(
-                        one[x - shift : end + reach - shift],
-                        two[y - other_shift : other_end + reach - other_shift],
-                        [(start - x, other_start - y), (end - SEED - x, other_end - SEED - y)],
-                    )
+                    first, last = (start - x, other_start - y), (end - SEED - x, other_end - SEED - y)
+                    way = None
+                    if first[1] - first[0] == last[1] - last[0]:
+                        way = straight(words, other_words, first[1] - first[0], shared[a_at[i] + x - shift :])
+                    place, equal, skipped = way or aligned(words, other_words, [first, last])
                     for first, last in alike_runs(equal, skipped):
                         share = equal[first:last].mean()
                         # Passages beside the chain have chains of their own.

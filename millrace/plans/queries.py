@@ -392,9 +392,14 @@ def delivered_bars(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol", "date").agg(F.max_by(p, order).alias("p"), F.max(order).alias("delivery"))
 
 
+def keyed_bars(bars: DataFrame) -> DataFrame:
+    """``delivered_bars`` without where they came from: ``symbol, date, p``."""
+    return delivered_bars(bars).drop("delivery")
+
+
 def keyed_price_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed price table: one current bar per (symbol, date), prices in family ``p``."""
-    return delivered_bars(inputs.bars(spark, tables_dir)).drop("delivery")
+    return keyed_bars(inputs.bars(spark, tables_dir))
 
 
 def max_close_keyed(keyed: DataFrame) -> DataFrame:

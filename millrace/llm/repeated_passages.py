@@ -122,18 +122,32 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
+def once(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur once, ascending, and their places."""
+    order = np.argsort(values, kind="stable")
+    ascending = values[order]
+    edge = np.ones(len(values) + 1, bool)
+    edge[1:-1] = ascending[1:] != ascending[:-1]
+    single = edge[1:] & edge[:-1]
+    return ascending[single], order[single]
+
+
 def anchors(a: np.ndarray, b: np.ndarray, sure: list[tuple[int, int]]) -> np.ndarray:
     """Places (rows: a, b) of equal runs of words, ascending on both sides: those that occur once in each, and ``sure`` ones."""
-    once = []
+    found = []
     for codes in (a, b):
         runs = np.zeros(max(len(codes) - ANCHOR + 1, 0), np.uint64)
         for k in range(ANCHOR):
             runs = runs * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + len(runs)]
-        run, at, n = np.unique(runs, return_index=True, return_counts=True)
-        once.append((run[n == 1], at[n == 1]))
-    _, i, j = np.intersect1d(once[0][0], once[1][0], True, True)
-    places = np.unique(np.hstack([[once[0][1][i], once[1][1][j]], np.array(sure).T]), axis=1).astype(np.int64)
-    if (np.diff(places) > 0).all():
+        found.append(once(runs))
+    (one, i), (two, j) = found
+    at = np.searchsorted(two, one)
+    both = np.flatnonzero(at < len(two))
+    both = both[two[at[both]] == one[both]]
+    # Pairs of places as single numbers sort fast.
+    pairs = np.unique(np.append(i[both] << 32 | j[at[both]], [x << 32 | y for x, y in sure]))
+    places = np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
+    if (places[:, 1:] > places[:, :-1]).all():
         return places
     # The longest sequence that ascends on both sides; of equal places in a, the last in b comes first.
     places = places[:, np.lexsort((-places[1], places[0]))]

@@ -2,7 +2,7 @@
 
 A page is parsed into a tree. Paragraphs give points for length and commas to the elements
 around them, discounted by the share of text inside links; the best container is kept with its
-siblings and others as good, without the parts that are not the article by their element, or by their class or id
+siblings and others as good, without the parts that are not the article by their element, or by their class, id or role
 and their points.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ PARAGRAPH = frozenset("p pre blockquote td li dd".split())
 PART_OF_TEXT = frozenset("a b blockquote dd dl dt em figure i li ol p pre span strong table tbody tfoot thead tr ul".split())
 #: Elements that are never article text.
 DROPPED = frozenset(
-    "applet aside audio button canvas datalist dialog embed footer form frame head header iframe input map math menu nav "
+    "applet aside audio button canvas datalist dialog embed footer frame head header iframe input map math menu nav "
     "noscript object script select style svg template textarea title video".split()
 )
 #: Words in a class, id or role that suggest other parts of a page.
@@ -39,10 +39,22 @@ DROPPED_NAMES = frozenset(
     "social share sharing related recommended recommendations widget widgets toolbar pagination pager contentinfo "
     "complementary search hidden paywall disclaimer".split()
 )
-#: First words that turn a name around, as in "has-sidebar".
+COMMENT_NAMES = frozenset("comment comments commentlist disqus replies respond".split())
+#: Words that turn a name around, as in "has-sidebar" or "main-with-sidebar".
 ABOUT_OTHERS = frozenset("has have with no without is not".split())
-#: Points that the paragraphs of an element with such a name need on average: those of some 300 characters.
+#: Last words that leave a name's meaning, as in "comments-area".
+PLACES = frozenset(
+    "area author bar block body bottom box container content entry form holder inner item left list meta outer panel right "
+    "section slot text thread top wrap wrapper".split()
+)
+#: Elements whose id often is the topic of a part of the article.
+TOPICS = frozenset("article section h1 h2 h3 h4 h5 h6".split())
+#: What a name says of its element: nothing, maybe another part of the page, surely one, or reader comments.
+UNNAMED, HINT, PART, COMMENTS = range(4)
+#: Points that the paragraphs of an element with a hint in its name need on average: those of some 300 characters.
 NAMED_POINTS = 4
+#: Elements nested deeper than this count as children of the last one above, as in browsers.
+MAX_DEPTH = 512
 WHOLE_PAGE = frozenset(["#page", "html", "body", "main"])
 #: Elements whose start closes an open element of the given kinds, up to the nearest limit.
 CLOSES = {
@@ -55,15 +67,24 @@ CLOSES = {
 }
 NAME_WORD = re.compile(r"[a-z]+")
 HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+#: A tag up to its end; a quote that never closes is an ordinary character. No part is tried twice, so time stays linear.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
+ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?+""")
+#: Where markup begins; the group matches in tags.
+MARKUP = re.compile("<(?:(/?[a-zA-Z])|[/!?])")
+COMMENT_END = re.compile("--!?>")
+#: Elements that hold text without tags.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in "iframe noembed noframes script style textarea title xmp".split()}
 
 
 class Element:
     """An element of a page: its children are elements and strings."""
 
-    __slots__ = ("tag", "dropped", "parent", "children", "points", "length", "linked", "named", "total", "paragraphs")
+    __slots__ = ("tag", "dropped", "parent", "children", "points", "length", "linked", "naming", "total", "paragraphs", "depth")
 
-    def __init__(self, tag: str, dropped: bool, parent: Element | None, named: bool = False):
-        self.tag, self.dropped, self.parent, self.named = tag, dropped, parent, named
+    def __init__(self, tag: str, dropped: bool, parent: Element | None, naming: int = UNNAMED):
+        self.tag, self.dropped, self.parent, self.naming = tag, dropped, parent, naming
+        self.depth = parent.depth + 1 if parent else 0
         self.total, self.paragraphs = 0.0, 0
         self.children: list[Element | str] = []
         self.points, self.length, self.linked = 0.0, 0, 0
@@ -83,27 +104,71 @@ def is_dropped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
-def is_named(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether an element's naming suggests that it is not part of an article."""
+def naming(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """What an element's class, id and role say of it. A form is by its kind another part of the page."""
+    found = PART if tag == "form" else UNNAMED
     if tag in WHOLE_PAGE:
-        return False
+        return found
+    topic = tag in TOPICS or any(name == "class" and "section" in (value or "").split() for name, value in attrs)
     for name, value in attrs:
-        if name in ("class", "id", "role") and value:
-            for one in value.split():
-                words = NAME_WORD.findall(HUMP.sub("-", one).lower())
-                if words and words[0] not in ABOUT_OTHERS and not DROPPED_NAMES.isdisjoint(words):
-                    return True
-    return False
-
-
-class TreeBuilder(HTMLParser):
+        if name not in ("class", "id", "role") or not value:
+            continue
+        for one in value.split():
+            words = NAME_WORD.findall(HUMP.sub("-", one).lower())
+            if DROPPED_NAMES.isdisjoint(words) and COMMENT_NAMES.isdisjoint(words) or not ABOUT_OTHERS.isdisjoint(words):
+                continue
+            while len(words) > 1 and words[-1] in PLACES:
+                words.pop()
+            if words[-1] in COMMENT_NAMES:
+                return COMMENTS
+            sure = words[-1] in DROPPED_NAMES and not (topic and name == "id")
+            found = max(found, PART if sure else HINT)
+    return found
+
+
+class TreeBuilder:
     """Builds the element tree of a page, closing elements that authors leave open."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.root = self.at = Element("#page", False, None)
         self.open: Counter[str] = Counter()
 
+    def read(self, html: str) -> None:
+        """Add a whole page. A tag that never ends closes the page, as in browsers."""
+        at, comments_end = 0, max(html.rfind("-->"), html.rfind("--!>"))
+        unclosed = set()
+        while at < len(html):
+            markup = MARKUP.search(html, at)
+            to = markup.start() if markup else len(html)
+            if to > at:
+                self.at.children.append(unescape(html[at:to]))
+            if not markup:
+                return
+            tag = TAG.match(html, to)
+            if tag:
+                at = tag.end()
+                name = tag[2].lower()
+                if tag[1]:
+                    self.end(name)
+                    continue
+                attrs = [(k.lower(), unescape(v.strip("\"'"))) for k, v in ATTRIBUTE.findall(tag[3])]
+                raw = RAW.get(name) if name not in unclosed else None
+                close = raw and not tag[3].endswith("/") and raw.search(html, at)
+                node = self.start(name, attrs, enter=not raw)
+                if close:
+                    node.children.append(html[at : close.start()] if name in ("script", "style") else unescape(html[at : close.start()]))
+                    at = close.start()
+                elif raw and not tag[3].endswith("/"):
+                    unclosed.add(name)
+                    if name in ("script", "style"):
+                        return
+            elif html.startswith("<!--", to) and to + 2 <= comments_end:
+                at = COMMENT_END.search(html, to + 2).end()
+            elif markup[1]:
+                return
+            else:
+                at = html.find(">", to) + 1 or len(html)
+
     def close_to(self, tags: tuple[str, ...], limits: tuple[str, ...] = ()) -> None:
         """Close the nearest open element of the given kinds, unless a limit lies nearer."""
         if not any(self.open[t] for t in tags):
@@ -118,27 +183,23 @@ class TreeBuilder(HTMLParser):
                 self.open[self.at.tag] -= 1
                 self.at = self.at.parent
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attrs: list[tuple[str, str | None]], enter: bool = True) -> Element:
+        """Open an element; what follows is inside it, unless it can't hold any or ``enter`` is false."""
         if tag in BLOCK:
             self.close_to(("p",), ("table", "td", "th", "button", "object"))
         if tag in CLOSES:
             self.close_to(*CLOSES[tag])
-        node = Element(tag, is_dropped(tag, attrs), self.at, is_named(tag, attrs))
+        node = Element(tag, is_dropped(tag, attrs), self.at, naming(tag, attrs))
         self.at.children.append(node)
-        if tag not in VOID:
+        if enter and tag not in VOID and node.depth <= MAX_DEPTH:
             self.at = node
             self.open[tag] += 1
+        return node
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag not in VOID:
             self.close_to((tag,), () if tag in BLOCK else ("td", "th", "article", "section", "div", "body"))
 
-    def handle_data(self, data: str) -> None:
-        self.at.children.append(data)
-
 
 def walk(root: Element) -> Iterator[tuple[Element | str, bool]]:
     """Kept elements and strings in page order; elements come twice, True on the way out."""
@@ -193,30 +254,43 @@ def score(root: Element) -> list[Element]:
     return list(scored.values())
 
 
-def drop_named(root: Element) -> bool:
-    """Mark elements as dropped whose name and points both speak against them; whether there are any.
+def main_elements(root: Element) -> list[Element]:
+    """The article and main elements that hold the article by their points, in page order.
 
-    Those around an article or main element without such a name stay, and those with most of the page's points, unless
-    they stand beside such an element.
+    Those inside another article don't count, nor those among reader comments if there are others.
     """
-    named, holders = [], set()
+    found, nested, comments = [], 0, 0
     for node, leaving in walk(root):
-        if isinstance(node, Element) and not leaving:
-            if node.named:
-                named.append(node)
-            elif node.tag in ("article", "main"):
-                above = node.parent
-                while above and id(above) not in holders:
-                    holders.add(id(above))
-                    above = above.parent
+        if isinstance(node, Element):
+            step = -1 if leaving else 1
+            if node.tag in ("article", "main") and not leaving and not nested and node.naming in (UNNAMED, HINT):
+                found.append((node, comments > 0))
+            nested += step * (node.tag == "article")
+            comments += step * (node.naming == COMMENTS)
+    own = [node for node, commented in found if not commented] or [node for node, _ in found]
+    most = max((node.total for node in own if node.tag == "article"), default=0)
+    return [node for node in own if 3 * node.total >= most]
+
+
+def drop_named(root: Element, kinds: tuple[int, ...]) -> bool:
+    """Mark elements as dropped whose names, of the given kinds, speak against them; whether there are any.
+
+    Those that hold the article stay: around an article or main element, or, where there is none or they are inside one,
+    with most of its points. Reader comments stay only around such an element, and a mere hint gives way to points.
+    """
+    holders = set()
+    for node in main_elements(root):
+        while node and id(node) not in holders:
+            holders.add(id(node))
+            node = node.parent
+    named = [node for node, leaving in walk(root) if not leaving and isinstance(node, Element) and node.naming in kinds]
     for node in named:
-        good = node.total >= NAMED_POINTS * max(node.paragraphs, 1)
-        if not good and 2 * node.total > root.total:
-            above = node
-            while above.parent and above.tag not in ("article", "main"):
-                above = above.parent
-            good = not holders or above.parent is not None
-        node.dropped = id(node) not in holders and not good
+        scope = node.parent
+        while scope.parent and scope.tag not in ("article", "main"):
+            scope = scope.parent
+        share = node.total / scope.total if scope.total and (scope.parent or not holders) else 0
+        good = {COMMENTS: False, PART: share > 0.75, HINT: share > 0.5 or node.total >= NAMED_POINTS * max(node.paragraphs, 1)}
+        node.dropped = id(node) not in holders and not good[node.naming]
     return any(node.dropped for node in named)
 
 
@@ -235,35 +309,41 @@ def around(best: Element, scored: list[Element]) -> Element:
     return top
 
 
-def main_part(root: Element) -> Element:
-    """The element that holds the article: the best container with its siblings, or with others as good.
+def main_parts(root: Element) -> list[Element]:
+    """The elements that hold the article: the best container with its siblings, or with others as good.
 
-    A best container inside an article element (or else a main element) stands for all of it.
+    A best container inside an article element stands for all of it and for all other articles with a third of its
+    points or more; one inside a main element stands for all of that.
     Siblings whose text is mostly links are marked as dropped.
     """
     scored = score(root)
-    if drop_named(root):
-        scored = score(root)
+    for kinds in ((COMMENTS,), (PART, HINT)):
+        if drop_named(root, kinds):
+            scored = score(root)
     if not scored:
-        return root
+        return [root]
     best = max(scored, key=lambda e: e.points * (1 - e.linked / max(e.length, 1)))
     above, marked = best, {}
     while above:
         marked[above.tag] = above
         above = above.parent
-    if "article" in marked or "main" in marked:
-        return marked.get("article") or marked["main"]
+    if "article" in marked:
+        whole = marked["article"]
+        others = [e for e in main_elements(root) if e.tag == "article" and 3 * e.total >= whole.total]
+        return others if whole in others else [whole]
+    if "main" in marked:
+        return [marked["main"]]
     top = around(best, scored)
     while top.tag in PART_OF_TEXT and top.parent:
         top = top.parent
     if top is best and top.tag not in WHOLE_PAGE:
         top = top.parent
     elif top is best:
-        return top
+        return [top]
     for child in top.children:
         if isinstance(child, Element) and child.linked > child.length / 2:
             child.dropped = True
-    return top
+    return [top]
 
 
 def main_text(html: str) -> str:
@@ -272,17 +352,17 @@ def main_text(html: str) -> str:
     White space inside a block becomes one space. Markup without any text gives "".
     """
     builder = TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder.read(html)
     blocks, block = [], []
-    for node, _ in walk(main_part(builder.root)):
-        if isinstance(node, str):
-            block.append(node)
-        elif node.tag in BLOCK:
-            blocks.append("".join(block))
-            block = []
-        elif node.tag == "br":
-            block.append(" ")
+    for part in main_parts(builder.root):
+        for node, _ in walk(part):
+            if isinstance(node, str):
+                block.append(node)
+            elif node.tag in BLOCK:
+                blocks.append("".join(block))
+                block = []
+            elif node.tag == "br":
+                block.append(" ")
     blocks.append("".join(block))
     return " ".join(" ".join(blocks).split())
 

@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -47,6 +48,44 @@ def test_all_equal_sections_are_kept():
     assert main_text(html) == " ".join([LONG] * 3)
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<form><nav>Menu</nav><div><p>{0}<p>{0}</div></form>",
+        "<form><article><p>{0}</article></form>",
+        "<article><p>{0}</article><form><p>{1}</form>",
+        "<article><p>{0}<section class=comments><p>{1}</section></article>",
+        "<article><p>{0}<div id=user-comments><article><p>{1}</article></div></article>",
+        "<div><p>{0}<p>{0}</div><div class='comments-area'><p>{1}<p>{1}<p>{1}</div>",
+        "<article><p>{0}<p>{0}<div class=notice><p>{1}</div></article>",
+        "<div><div class=cookie-notice><p>{1}</div><p>{0}<p>{0}</div>",
+        "<main><article><p>{0}</article><div class=ad>{1}</div><article><p>{0}</article></main>",
+        "<main><article><p>{0}<p>{0}</article><article><p>A teaser</article></main>",
+        "<article><p>{0}<h2 id=search></h2><section id=discussion><p>{0}</section></article>",
+        "<article><p class='x' title='<p>'>{0}<!-- <p>{1} --></p><style>{1}</style></article>",
+    ],
+)
+def test_other_parts_go_and_the_article_stays(html):
+    # The second text is made up for the test, as a long reader comment or notice.
+    other = "I do not agree, since, as I said before, this has been tried, and failed, and will fail again. " * 4
+    assert main_text(html.format(LONG * 3, other)) == " ".join([LONG * 3] * html.count("{0}"))
+
+
+@pytest.mark.parametrize("piece", ["<p class='x\" a=\"y>word", '<a b="x" ', '<p class="x>word ', "<", "<!-- ", "<title>&x", "<b><i></u>", "<a =", "<script>"])
+def test_broken_markup_takes_linear_time(piece):
+    started = time.process_time()
+    main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 20
+
+
+def test_text_around_odd_signs_stays():
+    assert main_text("<p>1 < 2 <é> &lt;b&gt; &eacute; <3</p></>x<!doctype y>z") == "1 < 2 <é> <b> é <3 xz"
+
+
+def test_no_pages(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
 def test_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "<p>é</p>", "v")], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, "", 0), (2, "é", 1)]

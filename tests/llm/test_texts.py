@@ -1,6 +1,7 @@
 """Main text of pages, source mixing and language-model scores on small made-up rows."""
 
 import math
+import random
 import re
 import time
 from collections import Counter
@@ -8,7 +9,8 @@ from collections import Counter
 import pytest
 
 from millrace.llm.html_text import extract_main_text, main_text
-from millrace.llm.language_model import score_texts
+from millrace.llm import language_model
+from millrace.llm.language_model import score_texts, word_counts
 from millrace.llm.mixing import mixed_documents, mixture_plan
 
 
@@ -119,3 +121,39 @@ def test_base_scores_equal_counting(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in own))
         assert r.score < 0
+
+
+def two_languages():
+    """Made-up texts of two vocabularies that never mix: a few frequent words and many rare ones."""
+    rng = random.Random(5)
+    for i in range(400):
+        tongue = "ab"[i % 2]
+        words = [f"{tongue}{rng.randrange(30) if rng.random() < 0.5 else rng.randrange(3000)}" for _ in range(150)]
+        yield i, " ".join(words)
+
+
+def test_model_beats_counts_on_new_texts(spark, monkeypatch):
+    """Held-out texts score well, and the same whether rare words travel to every task or are joined."""
+    documents = spark.createDataFrame(list(two_languages()), "doc_id long, text string")
+    rows = score_texts(documents, "doc_id % 7 <> 2").collect()
+    held = [r for r in rows if r.doc_id % 7 == 2]
+    assert sum(r.score - r.base_score for r in held) > 0.15 * sum(r.n_tokens for r in held)
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 1000)
+    joined = {r.doc_id: r.asDict() for r in score_texts(documents, "doc_id % 7 <> 2").collect()}
+    for r in rows:
+        assert joined[r.doc_id] == pytest.approx(r.asDict())
+
+
+def test_probabilities_add_up_to_one(spark):
+    documents = spark.createDataFrame(list(two_languages())[:60], "doc_id long, text string")
+    words, _, model = language_model.learn(documents, word_counts(documents))
+    words = words.toArrow()
+    n, unit = words["n"].to_numpy(), words["unit"].to_numpy()
+    total = (10 ** model.unit[:, unit] * (n + 1)).sum(1) + 10**model.unseen
+    # Units without words keep a small share.
+    assert (total <= 1 + 1e-9).all()
+    assert total[0] > 0.9
+
+
+def test_no_texts_to_score(spark):
+    assert score_texts(spark.createDataFrame([], "doc_id long, text string"), "true").collect() == []

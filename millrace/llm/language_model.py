@@ -166,12 +166,12 @@ def group_contexts(pairs: np.ndarray, turns: int = 20) -> np.ndarray:
     return groups
 
 
-def train(pairs: np.ndarray, size: int = 32, noise: float = 20.0, turns: int = 150, rate: float = 0.05) -> np.ndarray:
+def train(pairs: np.ndarray, size: int = 32, noise: float = 20.0, prior: float = 20.0, turns: int = 150, rate: float = 0.05) -> np.ndarray:
     """Normalised log10 probabilities of each next unit (columns) after each context (rows).
 
     Noise-contrastive estimation learns to tell the corpus's next units from ``noise`` times as many drawn by frequency. The
     expected loss over all draws is summed in closed form, and all scores of a turn are one
-    matrix product.
+    matrix product. ``prior`` pulls all vectors towards zero, as strongly as that many words, so that rare contexts follow the others.
     """
     total = max(pairs.sum(), 1.0)
     often = (pairs.sum(0) + 1) / (total + pairs.shape[1])
@@ -185,7 +185,8 @@ def train(pairs: np.ndarray, size: int = 32, noise: float = 20.0, turns: int = 1
         context, target, bias = parts
         real = 1 / (1 + np.exp(np.clip(offset - bias - context @ target.T, -60, 60)))
         error = (seen + drawn) * real - seen
-        for part, (first, second), slope in zip(parts, moments, (error @ target, error.T @ context, error.sum(0)), strict=True):
+        slopes = error @ target + prior / total * context, error.T @ context + prior / total * target, error.sum(0)
+        for part, (first, second), slope in zip(parts, moments, slopes, strict=True):
             first += 0.1 * (slope - first)
             second += 0.01 * (slope**2 - second)
             part -= rate * first / (1 - 0.9**turn) / (np.sqrt(second / (1 - 0.99**turn)) + 1e-9)

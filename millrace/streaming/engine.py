@@ -1,26 +1,25 @@
 """Exactly-once micro-batches over landed line files.
 
 The stream reads Parquet files of landed lines (``file_name, offset, line, loaded_at``)
-in arrival order. A state table keeps the current delivery of every file. Each batch:
-
-1. finds the files whose delivery in the batch is newer than the stored one; their old
-   lines are ``removed`` and their new lines ``added`` (a repeated delivery changes
-   nothing);
-2. computes, from the old state and the batch only, the new rows of every touched bucket
-   of the state and of each result table, and writes them to a staging folder named by
-   the batch id;
-3. replaces the touched buckets from the staging folder and records the batch as done.
-
-A restart re-runs an unfinished batch: if staging completed it only repeats the
-idempotent bucket replacement, otherwise it stages again from the untouched old state.
-So output is neither lost nor repeated. Streaming progress itself is kept in the query's
-checkpoint location.
+in arrival order; lines of one delivery of a file arrive in one batch. Each batch:
+
+1. adds its lines to the stored ones, as they are, and notes the files whose delivery is newer than
+   the one known: their new lines are ``added`` and those of the delivery before ``removed`` (a repeated
+   delivery changes nothing);
+2. brings every result up to date from these lines. Rows that come from one file's lines alone are added to
+   those of earlier batches, and readers leave out the rows of replaced deliveries. Results by key get
+   new versions of the buckets that hold changed keys;
+3. commits: one small file names everything that now counts.
+
+A restart runs an unfinished batch again in folders of its own, so output is neither lost nor
+repeated. Landed lines are written once and never rewritten, so a batch costs what it brings, besides the
+results that it changes. Streaming progress itself is kept in the query's checkpoint location.
 """
 
 from __future__ import annotations
 
-import json
 import os
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from millrace.streaming.store import BucketedTable, path_exists, remove_own, touch
+from millrace.streaming.store import Commit, Table, no_rows, path_exists, remove_own
 
 LINE_SCHEMA = StructType(
     [
@@ -38,93 +37,194 @@ LINE_SCHEMA = StructType(
         StructField("loaded_at", TimestampType()),
     ]
 )
+# A new delivery of a file, and the run and time of the one that it replaces.
+DELIVERY_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("loaded_at", TimestampType()),
+        StructField("old_run", StringType()),
+        StructField("old_at", TimestampType()),
+    ]
+)
 
 
 @dataclass
 class Delta:
-    """What one batch changes in the landed lines."""
+    """What one batch changes: lines added and removed, and all (file_name, run) replaced so far.
+
+    ``runs`` are the committed runs and this one, ``replaced_runs`` those that lose a delivery to this batch.
+    """
 
+    run: str
+    runs: list[str]
+    replaced_runs: list[str]
     added: DataFrame
     removed: DataFrame
-    replaced_files: DataFrame
+    withdrawn: DataFrame
+
+
+@dataclass
+class FileRows:
+    """Rows computed from the lines of one file each: ``compute(lines)``, naming the file in ``file_column``."""
+
+    table: Table
+    compute: Callable[[DataFrame], DataFrame]
+    file_column: str = "file_name"
+
+    def update(self, spark: SparkSession, delta: Delta, versions: dict[str, str]) -> dict[str, str]:
+        self.table.write(self.compute(delta.added), delta.run)
+        return {}
+
+    def rows(self, spark: SparkSession, commit: Commit, withdrawn: DataFrame) -> DataFrame:
+        replaced = withdrawn.withColumnRenamed("file_name", self.file_column)
+        rows = self.table.runs(spark, commit.runs).join(replaced, [self.file_column, "run"], "left_anti")
+        return rows.select(*self.table.schema.names)
+
+
+class KeyedRows:
+    """A result with one current version of each bucket."""
+
+    table: Table
+
+    def rows(self, spark: SparkSession, commit: Commit, withdrawn: DataFrame) -> DataFrame:
+        return self.table.current(spark, commit.buckets.get(os.path.basename(self.table.path), {}))
+
+    def replace(self, rows: DataFrame, run: str, touched: list[str]) -> dict[str, str | None]:
+        """Write the new rows of the touched buckets; those left without rows get no run."""
+        filled = self.table.write(rows, run)
+        return {b: run if b in filled else None for b in touched}
+
+
+@dataclass
+class Sums(KeyedRows):
+    """Counts and sums by key: the new lines' contributions are added, those of replaced ones subtracted.
+
+    ``contrib(lines)`` returns key columns plus ``values``; rows whose first value falls
+    to zero disappear.
+    """
+
+    table: Table
+    values: list[str]
+    contrib: Callable[[DataFrame], DataFrame]
+
+    def update(self, spark: SparkSession, delta: Delta, versions: dict[str, str]) -> dict[str, str | None]:
+        keys, values = self.table.keys, self.values
+        change = self.contrib(delta.added)
+        if delta.replaced_runs:
+            minus = self.contrib(delta.removed).select(*keys, *[(-F.col(v)).alias(v) for v in values])
+            change = change.unionByName(minus)
+        changes = Table(f"{self.table.path}_changes", self.table.schema, keys, self.table.buckets)
+        touched = changes.write(change, delta.run)
+        old = self.table.current(spark, {b: run for b, run in versions.items() if b in touched})
+        merged = old.unionByName(changes.runs(spark, [delta.run]).select(*self.table.schema.names))
+        merged = merged.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+        fresh = self.replace(merged.where(F.col(values[0]) != 0), delta.run, touched)
+        remove_own(spark, f"{changes.path}/run={delta.run}")
+        return fresh
 
 
 @dataclass
-class Output:
-    """A result table and the function giving its new rows for the touched buckets.
+class Recomputed(KeyedRows):
+    """A result recomputed for the keys on added or removed lines.
 
-    ``update(spark, delta, table)`` returns (rows with ``bucket``, touched bucket ids).
+    ``parse(lines)`` gives rows carrying the keys and ``file_name``; they are kept in ``parsed``, in the same
+    buckets as the result. ``compute(rows)`` gives the result rows of the keys present in ``rows``.
     """
 
-    table: BucketedTable
-    update: Callable[[SparkSession, Delta, BucketedTable], tuple[DataFrame, list[int]]]
+    table: Table
+    parsed: Table
+    parse: Callable[[DataFrame], DataFrame]
+    compute: Callable[[DataFrame], DataFrame]
+
+    def update(self, spark: SparkSession, delta: Delta, versions: dict[str, str]) -> dict[str, str | None]:
+        keys = self.table.keys
+        touched = self.parsed.write(self.parse(delta.added), delta.run)
+        affected = self.parsed.runs(spark, [delta.run]).select(*keys)
+        if delta.replaced_runs:
+            gone = self.parse(delta.removed).select(*keys).distinct()
+            touched = sorted({*touched, *(str(r[0]) for r in gone.select(self.parsed.bucket_of()).distinct().collect())})
+            affected = affected.union(gone)
+        affected = affected.distinct()
+        rows = self.parsed.runs(spark, delta.runs).where(F.col("bucket").isin([int(b) for b in touched]))
+        rows = rows.join(delta.withdrawn, ["file_name", "run"], "left_anti").join(affected, keys, "left_semi")
+        old = self.table.current(spark, {b: run for b, run in versions.items() if b in touched})
+        fresh = self.compute(rows.select(*self.parsed.schema.names))
+        return self.replace(old.join(affected, keys, "left_anti").unionByName(fresh), delta.run, touched)
 
 
 @dataclass
 class LineStreamJob:
-    """A streaming job: landed-line state plus result tables, under ``work_dir``."""
+    """A streaming job: landed lines plus results, under ``work_dir``."""
 
     work_dir: str
-    outputs: dict[str, Output] = field(default_factory=dict)
-    state_buckets: int = 16
+    outputs: dict[str, FileRows | Sums | Recomputed] = field(default_factory=dict)
+    # Runs of this object; only their folders are removed when newer versions replace them.
+    own_runs: set[str] = field(default_factory=set)
 
     @property
-    def state(self) -> BucketedTable:
-        return BucketedTable(os.path.join(self.work_dir, "state"), ["file_name"], LINE_SCHEMA, self.state_buckets)
+    def lines(self) -> Table:
+        return Table(os.path.join(self.work_dir, "lines"), LINE_SCHEMA)
 
-    def table(self, name: str) -> BucketedTable:
-        return self.outputs[name].table
+    @property
+    def deliveries(self) -> Table:
+        return Table(os.path.join(self.work_dir, "deliveries"), DELIVERY_SCHEMA)
+
+    @property
+    def commits(self) -> str:
+        return os.path.join(self.work_dir, "commits")
+
+    def withdrawn(self, spark: SparkSession, runs: list[str]) -> DataFrame:
+        """(file_name, run) of every delivery that a later one replaced."""
+        replaced = self.deliveries.runs(spark, runs).where(F.col("old_run").isNotNull())
+        return replaced.select("file_name", F.col("old_run").alias("run"))
+
+    def rows(self, spark: SparkSession, name: str) -> DataFrame:
+        """The current rows of a result."""
+        commit = Commit.last(spark, self.commits)
+        return self.outputs[name].rows(spark, commit, self.withdrawn(spark, commit.runs))
 
     # ------------------------------------------------------------------ batch logic
 
-    def delta(self, spark: SparkSession, batch: DataFrame) -> tuple[Delta, DataFrame, list[int]]:
-        state = self.state
-        latest = batch.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
-        incoming = (
-            batch.join(latest, ["file_name", "loaded_at"], "left_semi")
-            .select("file_name", "offset", "line", "loaded_at")
-            .distinct()
-        )
-        files = latest.withColumn("bucket", F.pmod(F.xxhash64("file_name"), F.lit(state.buckets)).cast("int"))
-        touched = sorted({r[0] for r in files.select("bucket").distinct().collect()})
-        old = state.read_buckets(spark, spark.createDataFrame([(b,) for b in touched], "bucket int"))
-        old_files = old.groupBy("file_name").agg(F.max("loaded_at").alias("old_at"))
-        replaced = (
-            files.join(old_files, "file_name", "left")
-            .where(F.col("old_at").isNull() | (F.col("loaded_at") > F.col("old_at")))
-            .select("file_name")
-        )
-        added = incoming.join(replaced, "file_name", "left_semi")
-        removed = old.join(replaced, "file_name", "left_semi").drop("bucket")
-        kept_old = old.join(replaced, "file_name", "left_anti")
-        new_state = kept_old.unionByName(added.withColumn("bucket", state.bucket_of()))
-        return Delta(added, removed, replaced), new_state, touched
+    def delta(self, spark: SparkSession, batch: DataFrame, run: str, before: list[str]) -> Delta:
+        """Store a batch's lines and new deliveries, and tell what they change."""
+        self.lines.write(batch, run)
+        arrived = self.lines.runs(spark, [run])
+        known = self.deliveries.runs(spark, before).groupBy("file_name").agg(F.max(F.struct("loaded_at", "run")).alias("old"))
+        latest = arrived.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
+        newer = latest.join(known, "file_name", "left").where("old is null or loaded_at > old.loaded_at")
+        self.deliveries.write(newer.select("*", F.col("old.run").alias("old_run"), F.col("old.loaded_at").alias("old_at")), run)
+        deliveries = self.deliveries.runs(spark, [run])
+        replaced = deliveries.where(F.col("old_run").isNotNull())
+        replaced_runs = [r[0] for r in replaced.select("old_run").distinct().collect()]
+        key = ["file_name", "loaded_at"]
+        added = arrived.join(deliveries.select(*key), key, "left_semi")
+        removed = no_rows(spark, LINE_SCHEMA)
+        if replaced_runs:
+            old = replaced.select("file_name", F.col("old_at").alias("loaded_at"), F.col("old_run").alias("run"))
+            removed = self.lines.runs(spark, replaced_runs).join(old, [*key, "run"], "left_semi")
+        # Lines equal in every column are copies of one.
+        added, removed = (lines.select(*LINE_SCHEMA.names).distinct() for lines in (added, removed))
+        runs = [*before, run]
+        return Delta(run, runs, replaced_runs, added, removed, self.withdrawn(spark, runs))
 
     def process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch exactly once (the ``foreachBatch`` function)."""
-        done = os.path.join(self.work_dir, "commits", str(batch_id))
-        if path_exists(spark, done):
+        if path_exists(spark, os.path.join(self.commits, str(batch_id))):
             return
-        staged = os.path.join(self.work_dir, "staged", str(batch_id))
-        marker = os.path.join(staged, "_STAGED")
-        if not path_exists(spark, marker):
-            delta, new_state, touched = self.delta(spark, batch)
-            plan = {"state": touched}
-            new_state.write.mode("overwrite").parquet(os.path.join(staged, "state"))
-            for name, out in self.outputs.items():
-                rows, out_touched = out.update(spark, delta, out.table)
-                rows.write.mode("overwrite").parquet(os.path.join(staged, name))
-                plan[name] = out_touched
-            spark.createDataFrame([(json.dumps(plan),)], "plan string").coalesce(1).write.mode(
-                "overwrite"
-            ).text(os.path.join(staged, "plan"))
-            touch(spark, marker)
-        plan = json.loads(spark.read.text(os.path.join(staged, "plan")).first()[0])
-        targets = {"state": self.state, **{n: o.table for n, o in self.outputs.items()}}
-        for name, table in targets.items():
-            table.overwrite_buckets(spark, spark.read.parquet(os.path.join(staged, name)), plan[name])
-        touch(spark, done)
-        remove_own(spark, staged)
+        before = Commit.last(spark, self.commits)
+        run = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        self.own_runs.add(run)
+        delta = self.delta(spark, batch, run, before.runs)
+        buckets = {}
+        for name, output in self.outputs.items():
+            versions = before.buckets.get(name, {})
+            fresh = {**versions, **output.update(spark, delta, versions)}
+            buckets[name] = {b: r for b, r in fresh.items() if r is not None}
+        Commit(delta.runs, buckets).save(spark, self.commits, batch_id)
+        for name, versions in before.buckets.items():
+            for bucket, old in versions.items():
+                if old in self.own_runs and buckets.get(name, {}).get(bucket) != old:
+                    remove_own(spark, f"{self.outputs[name].table.path}/run={old}/bucket={bucket}")
 
     # ------------------------------------------------------------------ running
 
@@ -153,100 +253,3 @@ class LineStreamJob:
         elif processing_time:
             writer = writer.trigger(processingTime=processing_time)
         return writer.start()
-
-
-# ---------------------------------------------------------------------- result updates
-
-
-def _bucket_ids(df: DataFrame, table: BucketedTable) -> list[int]:
-    return sorted({r[0] for r in df.select(table.bucket_of().alias("b")).distinct().collect()})
-
-
-def additive(contrib: Callable[[DataFrame], DataFrame], values: list[str]):
-    """Update for counts and sums: add the new lines' contributions, subtract the old.
-
-    ``contrib(lines)`` returns key columns plus ``values``; rows whose first value falls
-    to zero disappear.
-    """
-
-    def update(spark: SparkSession, delta: Delta, table: BucketedTable):
-        plus = contrib(delta.added)
-        minus = contrib(delta.removed).select(
-            *table.keys, *[(-F.col(v)).alias(v) for v in values]
-        )
-        change = plus.unionByName(minus).groupBy(*table.keys).agg(
-            *[F.sum(v).alias(v) for v in values]
-        )
-        touched = _bucket_ids(change, table)
-        old = table.read_buckets(spark, spark.createDataFrame([(b,) for b in touched], "bucket int")).drop("bucket")
-        merged = (
-            old.unionByName(change)
-            .groupBy(*table.keys)
-            .agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
-            .where(F.col(values[0]) != 0)
-        )
-        return merged.withColumn("bucket", table.bucket_of()), touched
-
-    return update
-
-
-def replace_keys(
-    affected: Callable[[Delta], DataFrame],
-    compute: Callable[[DataFrame, DataFrame], DataFrame],
-):
-    """Update that recomputes every row of the keys a batch touches.
-
-    ``affected(delta)`` gives the touched key values; ``compute(delta, keys)`` gives all
-    current result rows of those keys. Rows of other keys in the touched buckets stay.
-    """
-
-    def update(spark: SparkSession, delta: Delta, table: BucketedTable):
-        keys = affected(delta).select(*table.keys).distinct()
-        touched = _bucket_ids(keys, table)
-        old = table.read_buckets(spark, spark.createDataFrame([(b,) for b in touched], "bucket int")).drop("bucket")
-        kept = old.join(keys, table.keys, "left_anti")
-        fresh = compute(delta, keys).join(keys, table.keys, "left_semi")
-        return kept.unionByName(fresh).withColumn("bucket", table.bucket_of()), touched
-
-    return update
-
-
-def keyed_recompute(
-    parse: Callable[[DataFrame], DataFrame],
-    keys: list[str],
-    compute: Callable[[DataFrame], DataFrame],
-    rows_table: BucketedTable,
-):
-    """Updates for a parsed-rows state and a result recomputed per touched key.
-
-    ``parse(lines)`` gives rows carrying ``keys``, ``file_name`` and ``offset``; they are
-    kept in ``rows_table``, bucketed by ``keys`` like the result, so a batch reads only
-    the buckets of the keys on its added or withdrawn lines. ``compute(rows)`` gives the
-    result rows of the keys present in ``rows``. Returns (rows update, result update).
-    """
-
-    def new_rows(spark: SparkSession, delta: Delta):
-        added = parse(delta.added)
-        removed = parse(delta.removed)
-        affected = added.select(*keys).unionByName(removed.select(*keys)).distinct()
-        touched = _bucket_ids(affected, rows_table)
-        old = rows_table.read_buckets(
-            spark, spark.createDataFrame([(b,) for b in touched], "bucket int")
-        ).drop("bucket")
-        rows = old.join(delta.replaced_files, "file_name", "left_anti").unionByName(added)
-        return rows, affected, touched
-
-    def update_rows(spark: SparkSession, delta: Delta, table: BucketedTable):
-        rows, _, touched = new_rows(spark, delta)
-        return rows.withColumn("bucket", table.bucket_of()), touched
-
-    def update_result(spark: SparkSession, delta: Delta, table: BucketedTable):
-        rows, affected, touched = new_rows(spark, delta)
-        old = table.read_buckets(
-            spark, spark.createDataFrame([(b,) for b in touched], "bucket int")
-        ).drop("bucket")
-        kept = old.join(affected, keys, "left_anti")
-        fresh = compute(rows).join(affected, keys, "left_semi")
-        return kept.unionByName(fresh).withColumn("bucket", table.bucket_of()), touched
-
-    return update_rows, update_result

@@ -15,51 +15,31 @@ from pyspark.sql import functions as F
 from millrace.operators import series, text
 from millrace.plans.queries import keyed_bars
 from millrace.sources.records import classify_county_lines, classify_price_lines, dividends, price_bars
-from millrace.streaming.engine import (
-    LINE_SCHEMA,
-    Delta,
-    LineStreamJob,
-    Output,
-    additive,
-    keyed_recompute,
-    replace_keys,
-)
-from millrace.streaming.store import BucketedTable
+from millrace.streaming.engine import LINE_SCHEMA, FileRows, LineStreamJob, Recomputed, Sums
+from millrace.streaming.store import Table
 
 
 def _schema(spark: SparkSession, fn: Callable[[DataFrame], DataFrame]):
     return fn(spark.createDataFrame([], LINE_SCHEMA)).schema
 
 
-def _table(spark, work_dir, name, keys, fn, sort_by=None, buckets=16) -> BucketedTable:
-    return BucketedTable(os.path.join(work_dir, name), keys, _schema(spark, fn), buckets, sort_by)
+def _table(spark, work_dir, name, fn, keys=(), sort_by=()) -> Table:
+    return Table(os.path.join(work_dir, name), _schema(spark, fn), list(keys), sort_by=list(sort_by))
 
 
 def _additive_job(spark, work_dir, name, keys, values, contrib) -> LineStreamJob:
-    table = _table(spark, work_dir, name, keys, contrib)
-    return LineStreamJob(work_dir, {name: Output(table, additive(contrib, values))})
+    return LineStreamJob(work_dir, {name: Sums(_table(spark, work_dir, name, contrib, keys), values, contrib)})
 
 
-def _recompute_job(spark, work_dir, name, keys, parse, compute, sort_by=None, extra=None) -> LineStreamJob:
-    """Recompute the result rows of every key whose lines were added or withdrawn.
+def _recompute_job(spark, work_dir, name, keys, parse, compute, sort_by=(), extra=None) -> LineStreamJob:
+    """Recompute the result rows of every key whose lines were added or withdrawn."""
+    parsed = _table(spark, work_dir, f"{name}_rows", parse, keys)
+    table = _table(spark, work_dir, name, lambda lines: compute(parse(lines)), keys, sort_by)
+    return LineStreamJob(work_dir, {name: Recomputed(table, parsed, parse, compute), **(extra or {})})
 
-    Parsed rows are kept in a ``<name>_rows`` table bucketed like the result, so each
-    batch reads only the buckets of the keys it touches.
-    """
-    rows_table = _table(spark, work_dir, f"{name}_rows", keys, parse)
-    table = _table(spark, work_dir, name, keys, lambda l: compute(parse(l)), sort_by)
-    update_rows, update_result = keyed_recompute(parse, keys, compute, rows_table)
-    outputs = {f"{name}_rows": Output(rows_table, update_rows), name: Output(table, update_result)}
-    return LineStreamJob(work_dir, {**outputs, **(extra or {})})
 
-
-def _by_file(compute: Callable[[DataFrame], DataFrame], key: str = "file_name"):
-    """Rows that come only from their own file's current lines: replace per file."""
-
-    def affected(delta: Delta) -> DataFrame:
-        return delta.replaced_files.select(F.col("file_name").alias(key))
-
-    return replace_keys(affected, lambda delta, _keys: compute(delta.added))
+def _file_rows(spark, work_dir, name, compute, sort_by=(), file_column="file_name") -> FileRows:
+    return FileRows(_table(spark, work_dir, name, compute, sort_by=sort_by), compute, file_column)
 
 
 # ---------------------------------------------------------------- counts and sums
@@ -71,7 +51,7 @@ def log_word_count_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
 
 
 def log_word_count_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    return job.table("counts").rows(spark).select("word", "count")
+    return job.rows(spark, "counts").select("word", "count")
 
 
 def log_match_counts_job(spark: SparkSession, work_dir: str, needle: str = "error") -> LineStreamJob:
@@ -82,7 +62,7 @@ def log_match_counts_job(spark: SparkSession, work_dir: str, needle: str = "erro
 
 
 def log_match_counts_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    return job.table("hits").rows(spark).select("day", "host", "hits")
+    return job.rows(spark, "hits").select("day", "host", "hits")
 
 
 def tag_counts_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
@@ -91,7 +71,7 @@ def tag_counts_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
 
 
 def tag_counts_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    return job.table("counts").rows(spark).select("tag", "count")
+    return job.rows(spark, "counts").select("tag", "count")
 
 
 def _income_parts(lines: DataFrame) -> DataFrame:
@@ -107,7 +87,7 @@ def state_income_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
 
 
 def state_income_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    sums = job.table("sums").rows(spark)
+    sums = job.rows(spark, "sums")
     return sums.select("state", (F.col("total").cast("double") / F.col("n")).alias("average"))
 
 
@@ -122,14 +102,13 @@ def _search_rows(needle):
 
 
 def log_search_job(spark: SparkSession, work_dir: str, needle: str = "error") -> LineStreamJob:
-    """Matching lines kept per landed file, each bucket file sorted by sort key."""
-    fn = _search_rows(needle)
-    table = _table(spark, work_dir, "matches", ["file_name"], fn, sort_by=["sort_key"])
-    return LineStreamJob(work_dir, {"matches": Output(table, _by_file(fn))})
+    """Matching lines of the landed files, each batch's sorted by sort key."""
+    order = ["sort_key", "file_name", "offset"]
+    return LineStreamJob(work_dir, {"matches": _file_rows(spark, work_dir, "matches", _search_rows(needle), order)})
 
 
 def log_search_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    m = job.table("matches").rows(spark)
+    m = job.rows(spark, "matches")
     return m.orderBy("sort_key", "file_name", "offset").select("sort_key", "line")
 
 
@@ -145,16 +124,17 @@ def _valid_bars(lines: DataFrame) -> DataFrame:
 
 def price_validation_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
     """Valid bars and quarantined lines per landed file; a replaced delivery is withdrawn."""
-    quarantine = _table(spark, work_dir, "quarantine", ["file_name"], _rejects, sort_by=["file_name", "offset"])
-    bars = _table(spark, work_dir, "bars", ["file_name"], _valid_bars, sort_by=["file_name", "offset"])
     return LineStreamJob(
         work_dir,
-        {"quarantine": Output(quarantine, _by_file(_rejects)), "bars": Output(bars, _by_file(_valid_bars))},
+        {
+            "quarantine": _file_rows(spark, work_dir, "quarantine", _rejects),
+            "bars": _file_rows(spark, work_dir, "bars", _valid_bars),
+        },
     )
 
 
 def price_validation_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    return job.table("quarantine").rows(spark).select("file_name", "offset", "line", "reason")
+    return job.rows(spark, "quarantine").select("file_name", "offset", "line", "reason")
 
 
 def _landed(lines: DataFrame) -> DataFrame:
@@ -162,13 +142,12 @@ def _landed(lines: DataFrame) -> DataFrame:
 
 
 def county_ingest_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
-    """The landed county dataset; each shard's bucket is swapped in one commit."""
-    table = _table(spark, work_dir, "landed", ["source_file"], _landed, sort_by=["source_file", "offset"])
-    return LineStreamJob(work_dir, {"landed": Output(table, _by_file(_landed, "source_file"))})
+    """The landed county dataset; a shard delivered again replaces the earlier one in one commit."""
+    return LineStreamJob(work_dir, {"landed": _file_rows(spark, work_dir, "landed", _landed, file_column="source_file")})
 
 
 def county_ingest_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    return job.table("landed").rows(spark).select("source_file", "offset", "line")
+    return job.rows(spark, "landed").select("source_file", "offset", "line")
 
 
 # ---------------------------------------------------------------- recomputed keys
@@ -188,7 +167,7 @@ def max_close_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
 
 
 def max_close_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    return job.table("max_close").rows(spark).select("symbol", "max_close", "date")
+    return job.rows(spark, "max_close").select("symbol", "max_close", "date")
 
 
 def moving_average_job(spark: SparkSession, work_dir: str, size: int = 50) -> LineStreamJob:
@@ -201,20 +180,19 @@ def moving_average_job(spark: SparkSession, work_dir: str, size: int = 50) -> Li
 
 
 def moving_average_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    return job.table("averages").rows(spark).select("symbol", "start_date", "end_date", "average")
+    return job.rows(spark, "averages").select("symbol", "start_date", "end_date", "average")
 
 
 def price_upsert_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
     """Keyed price table merged per batch, plus the batch's quarantined lines."""
-    quarantine = _table(spark, work_dir, "quarantine", ["file_name"], _rejects, sort_by=["file_name", "offset"])
     return _recompute_job(
         spark, work_dir, "keyed", ["symbol", "date"], _bar_rows, keyed_bars,
-        extra={"quarantine": Output(quarantine, _by_file(_rejects))},
+        extra={"quarantine": _file_rows(spark, work_dir, "quarantine", _rejects)},
     )
 
 
 def price_upsert_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    return job.table("keyed").rows(spark).select("symbol", "date", "p")
+    return job.rows(spark, "keyed").select("symbol", "date", "p")
 
 
 def dividend_growth_job(spark: SparkSession, work_dir: str, epsilon: float = 1e-6) -> LineStreamJob:
@@ -227,7 +205,7 @@ def dividend_growth_job(spark: SparkSession, work_dir: str, epsilon: float = 1e-
 
 
 def dividend_growth_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    return job.table("changes").rows(spark).select("symbol", "date", "change", "direction")
+    return job.rows(spark, "changes").select("symbol", "date", "change", "direction")
 
 
 def _tag_rows(lines: DataFrame) -> DataFrame:
@@ -255,4 +233,4 @@ def inverted_index_job(spark: SparkSession, work_dir: str) -> LineStreamJob:
 
 
 def inverted_index_result(spark: SparkSession, job: LineStreamJob) -> DataFrame:
-    return job.table("postings").rows(spark).select("term", "postings")
+    return job.rows(spark, "postings").select("term", "postings")

@@ -58,3 +58,7 @@ def check(spark, scratch, make_job, result, batches, expected):
 
 def test_word_counts(spark, scratch):
     check(spark, scratch, sj.log_word_count_job, sj.log_word_count_result, LOG_BATCHES, text.word_count)
+
+
+def test_search(spark, scratch):
+    check(spark, scratch, sj.log_search_job, sj.log_search_result, LOG_BATCHES, text.search_logs)

@@ -62,3 +62,7 @@ def test_word_counts(spark, scratch):
 
 def test_search(spark, scratch):
     check(spark, scratch, sj.log_search_job, sj.log_search_result, LOG_BATCHES, text.search_logs)
+
+
+def test_match_counts(spark, scratch):
+    check(spark, scratch, sj.log_match_counts_job, sj.log_match_counts_result, LOG_BATCHES, text.matches_by_day_host)

@@ -66,3 +66,7 @@ def test_search(spark, scratch):
 
 def test_match_counts(spark, scratch):
     check(spark, scratch, sj.log_match_counts_job, sj.log_match_counts_result, LOG_BATCHES, text.matches_by_day_host)
+
+
+def test_price_upsert(spark, scratch):
+    check(spark, scratch, sj.price_upsert_job, sj.price_upsert_result, PRICE_BATCHES, lambda lines: keyed_bars(price_bars(lines)))

@@ -70,3 +70,13 @@ def test_match_counts(spark, scratch):
 
 def test_price_upsert(spark, scratch):
     check(spark, scratch, sj.price_upsert_job, sj.price_upsert_result, PRICE_BATCHES, lambda lines: keyed_bars(price_bars(lines)))
+
+
+def test_moving_average(spark, scratch):
+    def job(spark, work_dir):
+        return sj.moving_average_job(spark, work_dir, 2)
+
+    def expected(lines):
+        return series.moving_average(series.closing_prices(price_bars(lines)), 2)
+
+    check(spark, scratch, job, sj.moving_average_result, PRICE_BATCHES, expected)

@@ -80,3 +80,10 @@ def test_moving_average(spark, scratch):
         return series.moving_average(series.closing_prices(price_bars(lines)), 2)
 
     check(spark, scratch, job, sj.moving_average_result, PRICE_BATCHES, expected)
+
+
+def test_max_close(spark, scratch):
+    def expected(lines):
+        return series.max_close(series.closing_prices(price_bars(lines)))
+
+    check(spark, scratch, sj.max_close_job, sj.max_close_result, PRICE_BATCHES, expected)

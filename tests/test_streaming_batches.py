@@ -87,3 +87,11 @@ def test_max_close(spark, scratch):
         return series.max_close(series.closing_prices(price_bars(lines)))
 
     check(spark, scratch, sj.max_close_job, sj.max_close_result, PRICE_BATCHES, expected)
+
+
+def test_price_validation(spark, scratch):
+    def expected(lines):
+        bad = classify_price_lines(lines).where("status not in ('bar', 'blank', 'header')")
+        return bad.select("file_name", "offset", "line", "status")
+
+    check(spark, scratch, sj.price_validation_job, sj.price_validation_result, PRICE_BATCHES, expected)

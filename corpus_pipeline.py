@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import mixing, near_duplicates, repeated_passages, toxicity
 from millrace.llm.queries import bpe_digests, table
+from millrace.llm.tables import small_batches, stored
 from millrace.session import scratch_path
 
 
@@ -24,7 +25,8 @@ def with_length(documents: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, doesn't find toxic."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"), "true")
-    return toxicity.keep_below(docs, model, 0.5)
+    with small_batches(spark):
+        return stored(toxicity.keep_below(docs, model, 0.5), "not-toxic")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

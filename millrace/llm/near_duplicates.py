@@ -94,11 +94,12 @@ def document_sets(documents: DataFrame, size: int) -> DataFrame:
                 yield pa.record_batch(columns)
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return stored(rows.mapInArrow(describe, "doc_id long, n_shingles long, low long, high long, keys array<long>"), "document-sets")
+    with small_batches(documents.sparkSession):
+        return stored(rows.mapInArrow(describe, "doc_id long, n_shingles long, low long, high long, keys array<long>"), "document-sets")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are at least ``percent`` similar."""
+    """The pairs (a, b) whose full shingle sets are at least ``percent`` similar, stored."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,7 +112,9 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= percent * (total - shared)))
 
     first = pairs.join(texts.toDF("a", "text_a"), "a")
-    return first.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    both = first.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+    with small_batches(pairs.sparkSession):
+        return stored(both.mapInArrow(confirm, "a long, b long"), "links")
 
 
 def candidate_pairs(buckets: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -276,7 +279,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
         pairs = remaining_pairs(labelled, texts, size, percent) if few else candidate_pairs(labelled, turn, percent)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = pairs if tried is None else tried.union(pairs)
-        found = stored(confirmed(pairs, texts, size, percent), "links")
+        found = confirmed(pairs, texts, size, percent)
         new = found.count()
         if new:
             links = found if links is None else links.union(found)

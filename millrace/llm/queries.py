@@ -26,7 +26,7 @@ from millrace.llm import (
     toxicity,
     whitening,
 )
-from millrace.llm.tables import stored
+from millrace.llm.tables import small_batches, stored
 from millrace.llm.vectors import usable_vectors
 from millrace.session import scratch_path
 
@@ -74,8 +74,14 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bpe_digests(documents: DataFrame) -> DataFrame:
+    """Number and digests of each document's byte-level ids.
+
+    The ids are stored before they are decoded: in one pass, each task would hold two Python workers, and both stay.
+    """
     ranks = vocabulary("byte_bpe_50k.tiktoken")
-    return byte_bpe.decode_ids(byte_bpe.encode_texts(documents, ranks), ranks).select(
+    with small_batches(documents.sparkSession):
+        encoded = stored(byte_bpe.encode_texts(documents, ranks), "token-ids")
+    return byte_bpe.decode_ids(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import byte_bpe
-from millrace.llm.queries import vocabulary
+from millrace.llm.queries import bpe_digests, vocabulary
 
 RANKS = vocabulary("byte_bpe_50k.tiktoken")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,3 +48,11 @@ def test_long_pieces_merge_like_short_ones():
     piece = b"thequickbrownfoxjumpsoverthelazydog" * 3
     short = MERGES.fold(MERGES.byte[np.frombuffer(piece, np.uint8)][None, :])[0]
     assert MERGES.merge_long(piece) == short
+
+
+def test_encoding_and_decoding_run_apart(spark):
+    """One plan with both would keep two Python workers a task."""
+    rows = spark.createDataFrame([(1, "made up for the test"), (2, None)], "doc_id long, text string")
+    digests = bpe_digests(rows)
+    assert digests._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: r.n_tokens for r in digests.collect()} == {1: len(LIBRARY.encode_ordinary("made up for the test")), 2: 0}

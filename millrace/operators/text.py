@@ -153,20 +153,25 @@ def document_terms(
     )
 
 
-def term_frequencies(docs: DataFrame, **kw) -> DataFrame:
-    """Stages one and two: (term, doc) occurrence counts with the document's term total.
+def term_frequencies(docs: DataFrame, doc_col: str = "doc", **kw) -> DataFrame:
+    """Stages one and two: (term, doc) occurrence counts with the document's term total: ``term, doc, n, doc_total``.
 
-    The total is the size of the document's term array, computed before the explode, so
-    attaching it costs no extra shuffle or join. Returns ``term, doc, n, doc_total``.
+    Each document's terms are sorted and counted where the document is read, so no task holds the terms of
+    many documents. Only if documents share a name, their rows are added up by a shuffle.
     """
-    return (
-        document_terms(docs, **kw)
-        .select("doc", "doc_total", explode_once("terms").alias("term"))
-        .where(F.col("term").isNotNull())
-        .groupBy("term", "doc", "doc_total")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("term", "doc", "n", "doc_total")
+    terms = document_terms(docs, doc_col, **kw).select("doc", "doc_total", F.sort_array("terms").alias("terms"))
+    ends = F.filter(
+        F.transform("terms", lambda t, i: F.struct(t.alias("term"), (i + 1).alias("end"))),
+        lambda x: ~x["term"].eqNullSafe(F.get("terms", x["end"])),
+    )
+    counts = F.transform(
+        "ends", lambda x, i: F.struct(x["term"].alias("term"), (x["end"] - F.coalesce(F.get("ends", i - 1)["end"], F.lit(0))).cast("bigint").alias("n"))
     )
+    rows = terms.select("doc", "doc_total", ends.alias("ends")).select("doc", "doc_total", explode_once(counts).alias("c"))
+    rows = rows.where(F.col("c").isNotNull()).select("c.term", "doc", "c.n", "doc_total")
+    if docs.groupBy(F.col(doc_col)).count().where("count > 1").isEmpty():
+        return rows
+    return rows.groupBy("term", "doc", "doc_total").agg(F.sum("n").alias("n")).select("term", "doc", "n", "doc_total")
 
 
 def term_counts(docs: DataFrame, **kw) -> DataFrame:

@@ -85,6 +85,20 @@ def test_kept_terms(spark):
     assert terms == ["i", "saw", "caf", "x9", "don", "t"]
 
 
+def test_terms_are_counted_where_a_document_is_read(spark):
+    docs = spark.createDataFrame([("f1", "pear apple pear"), ("f2", "fig"), ("f3", "the"), (None, None)], "doc string, text string")
+    counts = text.term_frequencies(docs)
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in counts.collect()} == {("apple", "f1", 1, 3), ("pear", "f1", 2, 3), ("fig", "f2", 1, 1)}
+
+
+def test_documents_of_one_name_are_counted_together(spark):
+    docs = spark.createDataFrame([("f1", "pear apple"), ("f1", "fig pear"), (None, "fig"), (None, "fig")], "doc string, text string")
+    counts = sorted(tuple(r) for r in text.term_frequencies(docs).where("doc is not null").collect())
+    assert counts == [("apple", "f1", 1, 2), ("fig", "f1", 1, 2), ("pear", "f1", 2, 2)]
+    assert [tuple(r) for r in text.term_frequencies(docs).where("doc is null").collect()] == [("fig", None, 2, 1)]
+
+
 def test_tf_idf_worked_example(spark):
     docs = spark.createDataFrame(
         [("f1", "apple apple pear"), ("f2", "pear fig"), ("f3", "the")], "doc string, text string"

@@ -13,8 +13,13 @@ from pyspark.sql.window import Window
 from millrace.functions.splitting import with_split
 from millrace.functions.terms import STOPWORDS, explode_once, kept_terms, space_tokens, text_lines
 from millrace.operators.search import in_ranges, posting_blocks, whole_lists
+from millrace.session import staged
+from millrace.sources.landed import bounded_broadcast
 from millrace.sources.records import tag_pairs, with_log_tokens
 
+#: Terms whose document frequencies are sent whole to every task: some tens of megabytes.
+MAX_BROADCAST_TERMS = 200_000
+
 
 def word_count(texts: DataFrame, text_col: str = "line") -> DataFrame:
     """Count tokens between spaces and line ends, keeping case and punctuation.
@@ -195,14 +200,12 @@ def document_frequencies(counts: DataFrame, total_docs: int) -> DataFrame:
 def score_tf_idf(freqs: DataFrame, total_docs: int) -> DataFrame:
     """Stage three: ``(n / doc_total) * log10(N / df)`` for every (term, doc).
 
-    The per-term frequencies join back by term. Counting the term table up front would
-    run the whole extraction twice, so the broadcast decision is left to adaptive
-    execution: once both aggregations have run, it broadcasts the term table if its
-    measured size is under the broadcast threshold, and otherwise keeps the shuffled
-    join and splits the partitions of very common terms.
+    The term frequencies are stored, so that texts are read once, and then the document frequencies. While these are
+    few, every task gets them whole and no score is shuffled; otherwise the scores are shuffled once, by term.
     """
-    df = document_frequencies(freqs, total_docs)
-    return freqs.join(df, "term").select(
+    freqs = staged(freqs, "term-frequencies")
+    df = staged(document_frequencies(freqs, total_docs), "document-frequencies")
+    return freqs.join(bounded_broadcast(df, MAX_BROADCAST_TERMS), "term").select(
         "term",
         "doc",
         (

@@ -99,6 +99,12 @@ def test_documents_of_one_name_are_counted_together(spark):
     assert [tuple(r) for r in text.term_frequencies(docs).where("doc is null").collect()] == [("fig", None, 2, 1)]
 
 
+def test_scores_are_not_shuffled_while_terms_are_few(spark):
+    docs = spark.createDataFrame([("f1", "apple pear"), ("f2", "pear fig")], "doc string, text string")
+    plan = text.tf_idf(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+
+
 def test_tf_idf_worked_example(spark):
     docs = spark.createDataFrame(
         [("f1", "apple apple pear"), ("f2", "pear fig"), ("f3", "the")], "doc string, text string"

@@ -272,6 +272,13 @@ class Seeds(NamedTuple):
     def at(self, chosen: np.ndarray) -> Seeds:
         return Seeds(*(values[chosen] for values in self))
 
+    @classmethod
+    def taken(cls, parts: list[Seeds]) -> Seeds:
+        """All parts as one; the list is emptied, so that they aren't held twice."""
+        whole = cls(*map(np.concatenate, zip(*parts, strict=True)))
+        parts.clear()
+        return whole
+
 
 PACKED = "bucket long, codes binary, docs binary, places binary, firsts binary, first_places binary"
 MATCH = "doc_id long, place int, other_id long, other_place int, seeds int"
@@ -309,6 +316,8 @@ def pack(own: Seeds, buckets: int) -> pa.RecordBatch:
         sent[later] = False
         if len(later):
             rows.append(packed(-1 - int(mixed[same[0]] >> np.uint64(33)), own.at(later), own.at(np.full(len(later), same[0]))))
+    # The rows are a copy of all seeds, so what sorting took goes first.
+    del mixed, short, order
     left = np.flatnonzero(sent)
     left = left[np.argsort(bucket[left], kind="stable")]
     starts, sizes = runs_of(bucket[left])
@@ -363,10 +372,9 @@ def matched_seeds(documents: DataFrame) -> DataFrame:
                 text, place, code = with_neighbours(*seeds(words))
                 held.append(Seeds(code, ids[at + text], place.astype(np.int32)))
                 if sum(len(one.code) for one in held) >= PACKED_SEEDS:
-                    yield pack(Seeds(*map(np.concatenate, zip(*held, strict=True))), buckets)
-                    held = []
+                    yield pack(Seeds.taken(held), buckets)
         if held:
-            yield pack(Seeds(*map(np.concatenate, zip(*held, strict=True))), buckets)
+            yield pack(Seeds.taken(held), buckets)
 
     rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, PACKED)
     return rows.groupBy("bucket").applyInArrow(match, MATCH)
@@ -488,7 +496,8 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     one = found.join(codes, F.col("doc_id") == F.col("id")).select(*CHAIN, "chains", around("start", "end").alias("words"))
     both = one.join(codes, F.col("other_id") == F.col("id")).select(*CHAIN, "chains", "words", around("other_start", "other_end").alias("other_words"))
     schema = ", ".join(f"{name} long" for name in CHAIN) + ", alike double"
-    with small_batches(documents.sparkSession):
+    # Looking words up in the other side takes some twenty times a batch's own bytes.
+    with small_batches(documents.sparkSession, 2 << 20):
         return stored(both.mapInArrow(align, schema).distinct(), "passages")
 
 

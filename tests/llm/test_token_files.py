@@ -1,5 +1,7 @@
 """Token files against the tokenizers library, and the code on its own."""
 
+import tracemalloc
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,6 +9,7 @@ from tokenizers import Tokenizer
 
 from millrace.llm.huffman import Codes, code_lengths
 from millrace.llm.queries import vocabulary
+from millrace.llm.segment_ids import SegmentIds
 from millrace.llm.token_files import read_tokens, write_tokens
 
 TOKENIZER = vocabulary("word_bpe_49k.json")
@@ -50,3 +53,18 @@ def test_bits_round_trip(texts):
     codes = Codes(code_lengths(2 ** np.minimum(np.bincount(ids, minlength=31), 1) * np.arange(1, 32) ** 4))
     data, offsets, _ = codes.encode(ids, sizes)
     assert codes.decode(data, 8 * offsets[:-1], sizes).tolist() == ids.tolist()
+
+
+def test_remembered_pieces_take_little_memory():
+    """A worker keeps them after its task, so they must not crowd out what it runs next."""
+    words = [b"%06d" % i for i in range(100_000)]
+    data, at = np.frombuffer(b"".join(words), np.uint8), np.arange(len(words)) * 6
+    codes = np.arange(len(words), dtype=np.uint64)[::-1] * np.uint64(3)
+    tracemalloc.start()
+    ids_of = SegmentIds(lambda pieces: [[int(p), 7] for p in pieces])
+    for part in (slice(0, None, 2), slice(None)):
+        ids, sizes = ids_of(data, at[part], at[part] + 6, codes[part])
+        assert ids[::2].tolist() == list(range(len(words)))[part] and set(ids[1::2].tolist()) == {7} and set(sizes.tolist()) == {2}
+    del ids, sizes
+    assert tracemalloc.get_traced_memory()[0] < 80 * len(words)
+    tracemalloc.stop()
